@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "marketlens.warehouse.dir"
+WAREHOUSE_CONF = "spark.marketlens.warehouse.dir"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -18,7 +18,7 @@ def _join(root: str, *parts: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which stored tables live.
 
-    ``marketlens.warehouse.dir`` if set, else a ``marketlens`` folder inside
+    ``spark.marketlens.warehouse.dir`` if set, else a ``marketlens`` folder inside
     ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)

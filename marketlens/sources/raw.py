@@ -13,8 +13,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.schemas import INPUT_NAMES
+from marketlens.functions.text import normalize_header
+from marketlens.schemas import INPUT_NAMES, RAW_SCHEMAS
 
 FILE_ORDER = "_file_order"
 
@@ -42,13 +44,16 @@ def dataset_manifest(root: str) -> dict[str, str]:
     return {name: f"{base}/{DATASET_TABLES[name]}.parquet" for name in INPUT_NAMES}
 
 
-def read_parquet(spark: SparkSession, path: str, with_file_order: bool = False) -> DataFrame:
-    """Scan a Parquet table; optionally add the ``_file_order`` column.
+def read_parquet(
+    spark: SparkSession, path: str, with_file_order: bool = False, schema: T.StructType | None = None
+) -> DataFrame:
+    """Scan a Parquet table, under a declared schema when given.
 
-    ``_file_order`` is ``struct(file_path, row_index)``: ordering by it gives
-    the stored row order, file by file.
+    ``with_file_order`` adds ``_file_order`` = ``struct(file_path,
+    row_index)``: ordering by it gives the stored row order, file by file.
     """
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
     if with_file_order:
         df = df.withColumn(
             FILE_ORDER,
@@ -71,8 +76,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class RawInputs:
     """The raw inputs of one run, read lazily by input name.
 
-    ``check()`` verifies that every location exists before anything is read,
-    so a run with a missing input fails before it writes anything.
+    Known inputs are read under their declared schemas, with header names
+    normalized. ``check()`` verifies that every location exists before
+    anything is read, so a run with a missing input fails before it writes
+    anything.
     """
 
     def __init__(self, spark: SparkSession, manifest: Mapping[str, str]):
@@ -93,7 +100,8 @@ class RawInputs:
     def table(self, name: str, with_file_order: bool = False) -> DataFrame:
         if name not in self.manifest:
             raise MissingInputError(f"input {name!r} is not in the manifest")
-        return read_parquet(self.spark, self.manifest[name], with_file_order)
+        df = read_parquet(self.spark, self.manifest[name], with_file_order, RAW_SCHEMAS.get(name))
+        return df.toDF(*[normalize_header(c) for c in df.columns])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_NAMES:

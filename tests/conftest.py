@@ -23,7 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("marketlens.warehouse.dir", os.path.join(scratch, "marketlens"))
+        .config("spark.marketlens.warehouse.dir", os.path.join(scratch, "marketlens"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
