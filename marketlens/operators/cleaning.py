@@ -76,3 +76,10 @@ def filter_members(df: DataFrame, col: str, members: Iterable[object] | None = N
     if members is None:
         return df
     return df.where(F.col(col).isin(list(members)))
+
+
+def normalize_header_column(df: DataFrame, header_col: str = "header", out_col: str = "normalized") -> DataFrame:
+    """Add the normalized form of a column of header names (see ``normalize_name``)."""
+    from marketlens.functions.text import normalize_name
+
+    return df.withColumn(out_col, normalize_name(header_col))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens import __version__
 from marketlens.plans import dashboard, delivery, reports, rfm, star
+from marketlens.plans.reference_sql import with_fact
 from marketlens.schemas import STAR_TABLES, STORED_SCHEMAS, TEXT_WIDTHS
 from marketlens.operators.cleaning import truncate_strings
 from marketlens.sources.delimited import load_delimited, write_delimited
@@ -216,3 +217,67 @@ def staging_round_trip(
         back = load_delimited(spark, path, STORED_SCHEMAS[name])
         rows.append((name, back.count(), back.exceptAll(original).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed_rows bigint")
+
+
+# Reference SQL (DuckDB) stating what the load jobs report, for the tests.
+
+def _counts_sql(names: Sequence[str], extra: str = "") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name{extra.format(pos=i + 1)}, (SELECT count(*) FROM {n}) AS row_count"
+        for i, n in enumerate(names)
+    )
+
+
+STAR_SCHEMA_ETL_SQL = with_fact(
+    """, dim_products AS (""" + star.DIM_PRODUCTS_SQL + """),
+dim_sellers AS (""" + star.DIM_SELLERS_SQL + """),
+dim_geolocation AS (""" + star.DIM_GEOLOCATION_SQL + """),
+fact_order_items AS (SELECT * FROM fact)
+""" + _counts_sql([*STAR_TABLES, RFM_TABLE])
+)
+
+LOAD_WAREHOUSE_TABLES_SQL = with_fact(
+    """, dim_products AS (""" + star.DIM_PRODUCTS_SQL + """),
+dim_sellers AS (""" + star.DIM_SELLERS_SQL + """),
+dim_geolocation AS (""" + star.DIM_GEOLOCATION_SQL + """),
+fact_order_items AS (SELECT * FROM fact)
+SELECT table_name, position, status, row_count FROM (
+""" + _counts_sql(STAR_TABLES, ", {pos} AS position, 'loaded' AS status") + ")"
+)
+
+WRITE_CLUSTERED_TABLES_SQL = with_fact(
+    """
+SELECT 'fact_order_items' AS table_name, 'order_id' AS cluster_column, (SELECT count(*) FROM fact) AS row_count
+UNION ALL SELECT 'dim_orders', 'order_id', (SELECT count(*) FROM dim_orders)
+UNION ALL SELECT 'customer_rfm', 'customer_unique_id', (SELECT count(*) FROM customer_rfm)
+"""
+)
+
+STAGING_ROUND_TRIP_SQL = (
+    "SELECT table_name, row_count, 0::BIGINT AS changed_rows FROM ("
+    + LOAD_WAREHOUSE_TABLES_SQL.replace("SELECT table_name, position, status, row_count FROM (", "SELECT table_name, row_count FROM (", 1)
+    + ")"
+)
+
+REPORT_BATCH_SQL = with_fact(
+    """
+SELECT 'sales_kpis' AS report_name, 'ok' AS status, 1::BIGINT AS row_count
+UNION ALL SELECT 'sales_by_state', 'ok',
+  least(10, (SELECT count(DISTINCT c.customer_state) + max(CASE WHEN c.customer_state IS NULL THEN 1 ELSE 0 END)
+             FROM fact f JOIN dim_customers c ON f.customer_unique_id = c.customer_unique_id))
+UNION ALL SELECT 'top_rfm_customers', 'ok', least(10, (SELECT count(*) FROM rfm_base))
+"""
+)
+
+RFM_VIEW_REFRESH_SQL = rfm.CUSTOMER_RFM_SQL
+
+OVERWRITE_TABLE_SQL = star.DIM_PRODUCTS_SQL
+
+STAR_SCHEMA_RESTART_SQL = STAR_SCHEMA_ETL_SQL
+
+DASHBOARD_REFRESH_SQL = (
+    "SELECT 'kpi_labels' AS extract_name, 1::BIGINT AS row_count"
+    f" UNION ALL SELECT 'sales_map', (SELECT count(*) FROM ({dashboard.SALES_MAP_SQL}))"
+    f" UNION ALL SELECT 'rfm_segment_detail', (SELECT count(*) FROM ({rfm.RFM_SEGMENT_DETAIL_SQL}))"
+    f" UNION ALL SELECT 'review_score_by_delivery', (SELECT count(*) FROM ({delivery.REVIEW_SCORE_BY_DELIVERY_SQL}))"
+)

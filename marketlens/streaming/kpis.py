@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.measures import line_revenue
-from marketlens.plans.reports import KPI_LABEL
+from marketlens.plans.reports import KPI_LABEL, SALES_KPIS_SQL
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.sources.store import TableStore
 
@@ -121,3 +121,7 @@ def run_to_completion(
     if query.exception() is not None:
         raise query.exception()
     return current_kpis(spark, run_root)
+
+
+# The stream must end at exactly the batch KPIs over the same tables.
+STREAMING_SALES_KPIS_SQL = SALES_KPIS_SQL
