@@ -14,15 +14,19 @@ from pyspark.sql import types as T
 
 NULL_TOKEN = "NULL"
 _OPTIONS = dict(
-    sep="|", quote='"', escape='"', nullValue=NULL_TOKEN, emptyValue='""', header="false",
+    sep="|", quote='"', escape='"', nullValue=NULL_TOKEN, header="false",
     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", encoding="UTF-8",
     timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 )
+# Empty text is written as a quoted empty field, so it stays apart from NULL;
+# a quoted empty field reads back as empty text.
+_WRITE_OPTIONS = dict(_OPTIONS, emptyValue='""')
+_READ_OPTIONS = dict(_OPTIONS, emptyValue="", multiLine="true")
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Export ``df`` as pipe-delimited text, one part file per task."""
-    df.write.mode("errorifexists").options(**_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -32,7 +36,7 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     becomes NULL here (see ``marketlens.sources.rejects`` for listing them).
     """
     as_text = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(schema))])
-    raw = spark.read.options(**_OPTIONS, multiLine="true").schema(as_text).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).schema(as_text).csv(path)
     return raw.select(
         *[
             (F.col(f"_c{i}") if isinstance(f.dataType, T.StringType) else F.col(f"_c{i}").try_cast(f.dataType)).alias(f.name)
