@@ -489,3 +489,30 @@ def streaming_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.run_to_completion(
         spark, dataset_manifest(root)["order_items"], raw.orders, raw.customers, run
     )
+
+
+def orders_exploration(spark: SparkSession, root: str) -> DataFrame:
+    """The exploratory analyses as one job: each output stored whole, rows per output.
+
+    Profiles the raw orders, then the status, score, category, state,
+    category-revenue and delivery-versus-review outputs, in that order. One
+    failing output does not stop the others.
+    """
+    from marketlens.plans import warehouse
+
+    steps = {
+        "profile_schema": profile_schema, "null_counts": null_counts, "describe_columns": describe_columns,
+        "distinct_counts": distinct_counts, "preview_orders": preview_orders,
+        "order_status_distribution": order_status_distribution,
+        "review_score_distribution": review_score_distribution,
+        "top_product_categories": top_product_categories, "top_customer_states": top_customer_states,
+        "top_category_revenue": top_category_revenue, "review_box_by_timeliness": review_box_by_timeliness,
+    }
+    builders = {name: (lambda job=job: job(spark, root)) for name, job in steps.items()}
+    report = warehouse.run_reports(store_for(spark, root), builders, prefix="exploration")
+    return report.withColumnRenamed("report_name", "output_name")
+
+
+def describe_item_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric describe of the raw item price and freight: count, mean, deviation, quartiles."""
+    return profile.describe_numeric(_raw(spark, root).order_items, ["price", "freight_value"])

@@ -162,10 +162,10 @@ def approx_buyers_by_state(fact: DataFrame, dim_customers: DataFrame, rsd: float
     """Approximate distinct buyers and orders per buyer state.
 
     HyperLogLog++ sketches of fixed size per state replace the exact distinct
-    counts' second shuffle; the fact is reduced to distinct (buyer, order)
-    before the address join.
+    counts' second shuffle: repeated (buyer, order) pairs fold into the
+    sketches map-side, so no exact de-duplication runs first.
     """
-    pairs = fact.select(PERSON, "order_id").distinct()
+    pairs = fact.select(PERSON, "order_id")
     joined = pairs.join(dim_customers.select(PERSON, "customer_state").distinct(), PERSON)
     return joined.groupBy("customer_state").agg(
         F.approx_count_distinct(PERSON, rsd).cast("bigint").alias("buyers"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_revenue
 from marketlens.operators.aggregates import value_counts
 from marketlens.operators.ranking import top_k
-from marketlens.plans.reference_sql import ordered, with_fact
+from marketlens.plans.reference_sql import ordered, ts, with_fact
 from marketlens.plans.star import broadcast_if_small
 
 KPI_LABEL = "KPIs"
@@ -172,3 +172,29 @@ DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
 PREVIEW_ORDERS_SQL = f"""
 SELECT rn::INT AS row_number, {", ".join(_ORDER_COLUMNS)} FROM {ordered('raw_orders')} ORDER BY rn LIMIT 5
 """
+
+DESCRIBE_ITEM_MEASURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean,
+       stddev_samp({c}::DOUBLE) AS std, min({c}::DOUBLE) AS min,
+       quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50,
+       quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max FROM raw_order_items"""
+    for c in ("price", "freight_value")
+)
+
+ORDERS_EXPLORATION_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output_name, 'ok' AS status, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in (
+        ("profile_schema", PROFILE_SCHEMA_SQL), ("null_counts", NULL_COUNTS_SQL),
+        ("describe_columns", DESCRIBE_COLUMNS_SQL), ("distinct_counts", DISTINCT_COUNTS_SQL),
+        ("preview_orders", PREVIEW_ORDERS_SQL), ("order_status_distribution", ORDER_STATUS_DISTRIBUTION_SQL),
+        ("review_score_distribution", REVIEW_SCORE_DISTRIBUTION_SQL),
+        ("top_product_categories", TOP_PRODUCT_CATEGORIES_SQL), ("top_customer_states", TOP_CUSTOMER_STATES_SQL),
+        ("top_category_revenue", TOP_CATEGORY_REVENUE_SQL),
+        ("review_box_by_timeliness",
+         "SELECT DISTINCT CASE WHEN (CASE WHEN d IS NULL OR e IS NULL THEN NULL ELSE "
+         "floor(date_diff('microsecond', e, d) / 86400000000) END) > 0 THEN 'Delayed' ELSE 'On-Time or Early' END "
+         "FROM (SELECT o.order_id, " + ts("o.order_delivered_customer_date") + " AS d, "
+         + ts("o.order_estimated_delivery_date") + " AS e FROM raw_orders o JOIN raw_reviews r "
+         "ON o.order_id = r.order_id WHERE r.review_score IS NOT NULL)"),
+    )
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_revenue, recency_days, rfm_segment
 from marketlens.operators.cleaning import keep_first
 from marketlens.operators.ranking import global_ntile, top_k
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.raw import FILE_ORDER
 from marketlens.plans.reference_sql import ordered as _ordered, with_fact as _with_fact
 
@@ -23,17 +24,24 @@ DEFAULT_SEGMENTS = ("114", "555")
 TOP_RFM_LABEL = "Top RFM Customers"
 
 
-def rfm_metrics(fact: DataFrame) -> DataFrame:
-    """Per buyer: recency in days to the fact's latest purchase date, distinct orders, revenue.
-
-    The latest purchase of the whole fact is an uncorrelated scalar subquery
-    over the per-buyer maxima, evaluated once.
-    """
-    per = fact.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+def buyer_activity(fact: DataFrame) -> DataFrame:
+    """Per buyer: latest purchase time, distinct orders and revenue (one aggregation)."""
+    return fact.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.max("order_purchase_timestamp").alias("_latest"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum(line_revenue()).cast("decimal(38,2)").alias("monetary"),
     )
+
+
+def rfm_metrics(fact: DataFrame) -> DataFrame:
+    """Per buyer: recency in days to the fact's latest purchase date, distinct orders, revenue.
+
+    The buyer-grain aggregate is checkpointed once to reliable storage; the
+    fact's latest purchase is then a scalar subquery over that checkpoint, so
+    the item-grain joins behind the fact run only once.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    per = buyer_activity(fact).checkpoint(eager=True)
     as_of = per.agg(F.max("_latest")).scalar()
     return per.select(
         KEY,

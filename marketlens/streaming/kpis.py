@@ -1,17 +1,17 @@
 """Live KPI tiles over order items that arrive as a stream.
 
-Items stream in; the orders and customers are static. A fact row exists for
-every (order row, customer row, item) match, so each item counts once per
-matching (order, customer) pair: the static side is reduced to that
-multiplicity per order and joined to the stream.
-
-Each micro-batch is reduced to per-order partial revenue and committed as
-its own table version under ``<run>/partials/batch-<id>``. The streaming
-checkpoint records which batches are done; a batch replayed after a restart
-commits another version of the same batch, and readers take exactly one
-committed version per batch, so no item counts twice. The KPIs are one
-aggregation over the committed partials: revenue is their sum and orders
-are the distinct order ids across all batches.
+Items stream in; the orders and customers are static. Each micro-batch only
+touches its own items: they are reduced to per-order partial revenue and
+committed as their own table version under ``<run>/partials/batch-<id>``.
+The streaming checkpoint records which batches are done; a batch replayed
+after a restart commits another version of the same batch, and readers take
+exactly one committed version per batch, so no item counts twice.
+
+The KPIs are read from the committed partials. A fact row exists for every
+(order row, customer row, item) match, so an order's revenue counts once
+per matching (order, customer) pair: the partials are summed per order and
+joined once to that multiplicity, an order-grain join, instead of joining
+the static tables inside every micro-batch.
 """
 
 from __future__ import annotations
@@ -62,9 +62,7 @@ def start(
     if only is not None:
         reader = reader.option("pathGlobFilter", only)
     items = reader.parquet(folder)
-    revenue = items.join(order_multiplicity(orders, customers), "order_id").select(
-        "order_id", (line_revenue() * F.col("_matches")).alias("revenue")
-    )
+    revenue = items.where(F.col("order_id").isNotNull()).select("order_id", line_revenue().alias("revenue"))
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
@@ -96,14 +94,16 @@ def committed_partials(spark: SparkSession, run_root: str) -> DataFrame | None:
     return spark.read.parquet(*sorted(paths))
 
 
-def current_kpis(spark: SparkSession, run_root: str) -> DataFrame:
+def current_kpis(spark: SparkSession, run_root: str, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The KPI row over every batch committed so far."""
     partials = committed_partials(spark, run_root)
     if partials is None:
-        partials = spark.createDataFrame([], "order_id string, revenue decimal(38,2)")
-    agg = partials.agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
-        F.count_distinct("order_id").cast("bigint").alias("total_orders"),
+        partials = spark.createDataFrame([], "order_id string, revenue decimal(20,2)")
+    per_order = partials.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    matched = per_order.join(order_multiplicity(orders, customers), "order_id")
+    agg = matched.agg(
+        F.sum(F.col("revenue") * F.col("_matches")).cast("decimal(38,2)").alias("total_revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("total_orders"),
     )
     return agg.select(
         F.lit(KPI_LABEL).alias("analysis_type"), "total_revenue", "total_orders",
@@ -120,7 +120,7 @@ def run_to_completion(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_kpis(spark, run_root)
+    return current_kpis(spark, run_root, orders, customers)
 
 
 # The stream must end at exactly the batch KPIs over the same tables.

@@ -47,17 +47,17 @@ def test_stream_with_restart_matches_batch(spark, sf001, split_items):
     _feed(split_items, 2, incoming)
     q = kpis.start(spark, incoming, raw.orders, raw.customers, run, max_files_per_trigger=1)
     q.awaitTermination()
-    partial = kpis.current_kpis(spark, run).first()
+    partial = kpis.current_kpis(spark, run, raw.orders, raw.customers).first()
     assert partial.total_orders > 0
     # More files arrive; the job is started again from its saved progress.
     _feed(split_items, 6, incoming)
     q = kpis.start(spark, incoming, raw.orders, raw.customers, run, max_files_per_trigger=2)
     q.awaitTermination()
-    assert tuple(kpis.current_kpis(spark, run).first()) == batch_kpis(spark, sf001)
+    assert tuple(kpis.current_kpis(spark, run, raw.orders, raw.customers).first()) == batch_kpis(spark, sf001)
     # A replayed batch (its commit marker written twice) still counts once.
     q = kpis.start(spark, incoming, raw.orders, raw.customers, run)
     q.awaitTermination()
-    assert tuple(kpis.current_kpis(spark, run).first()) == batch_kpis(spark, sf001)
+    assert tuple(kpis.current_kpis(spark, run, raw.orders, raw.customers).first()) == batch_kpis(spark, sf001)
 
 
 def test_replayed_batch_is_counted_once(spark, sf001, split_items):
@@ -78,4 +78,4 @@ def test_replayed_batch_is_counted_once(spark, sf001, split_items):
     q.awaitTermination()
     batch_dir = os.path.join(run, "partials", f"batch-{last:012d}")
     assert len([v for v in os.listdir(batch_dir) if v.startswith("v-")]) == 2
-    assert tuple(kpis.current_kpis(spark, run).first()) == batch_kpis(spark, sf001)
+    assert tuple(kpis.current_kpis(spark, run, raw.orders, raw.customers).first()) == batch_kpis(spark, sf001)
