@@ -64,3 +64,17 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, weight: str | None = N
         *by, F.col("n").cast("bigint").alias("count"), "q1", "median", "q3",
         "lower_whisker", "upper_whisker", "outlier_count",
     )
+
+
+def mean_coordinates(
+    df: DataFrame, by: Sequence[str], zip_col: str, points: DataFrame, points_zip: str,
+    lat: str = "geolocation_lat", lng: str = "geolocation_lng",
+) -> DataFrame:
+    """Average latitude and longitude per group over the points of its zips.
+
+    The groups are first reduced to distinct (group, zip), so a zip shared by
+    many rows of a group contributes its points once.
+    """
+    zips = df.select(*by, F.col(zip_col).alias("_zip")).distinct()
+    pts = points.select(F.col(points_zip).alias("_zip"), lat, lng)
+    return zips.join(pts, "_zip").groupBy(*by).agg(F.avg(lat).alias(lat), F.avg(lng).alias(lng))

@@ -281,3 +281,27 @@ DASHBOARD_REFRESH_SQL = (
     f" UNION ALL SELECT 'rfm_segment_detail', (SELECT count(*) FROM ({rfm.RFM_SEGMENT_DETAIL_SQL}))"
     f" UNION ALL SELECT 'review_score_by_delivery', (SELECT count(*) FROM ({delivery.REVIEW_SCORE_BY_DELIVERY_SQL}))"
 )
+
+
+def create_empty_tables(store: TableStore, tables: Sequence[str] = (*STAR_TABLES, RFM_TABLE)) -> list[Outcome]:
+    """Give each stored table a new, empty version with its declared columns and types.
+
+    Readers then see empty typed tables; earlier versions are left in place.
+    """
+    spark = store.spark
+    return [
+        Outcome(t, "replaced", store.write(t, spark.createDataFrame([], STORED_SCHEMAS[t])).row_count)
+        for t in tables
+    ]
+
+
+def write_bucketed_table(
+    df: DataFrame, name: str, key: str, sort_by: Sequence[str], buckets: int, mode: str = "overwrite"
+) -> None:
+    """Save ``df`` as a catalog table bucketed by ``key`` and sorted within buckets.
+
+    Two tables bucketed on the same key into the same number of buckets join
+    without a shuffle. This needs a persistent catalog (for example a Hive
+    metastore); path-based stores use ``TableStore.write(partition_by=...)``.
+    """
+    df.write.mode(mode).bucketBy(buckets, key).sortBy(*sort_by).saveAsTable(name)

@@ -43,3 +43,53 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
             for i, f in enumerate(schema.fields)
         ]
     )
+
+
+CORRUPT = "_corrupt_record"
+
+
+def load_delimited_checked(
+    spark: SparkSession, path: str, schema: T.StructType, table: str, started_at
+) -> tuple[DataFrame, DataFrame]:
+    """Load pipe-delimited text by position and list what does not fit.
+
+    Returns ``(clean, rejects)``. A line with the wrong number of fields is
+    one reject (``colname`` NULL, the whole line as ``raw_line``); a field
+    whose text does not cast to its declared type is one reject with that
+    column and value, and is NULL in the clean rows. The text is parsed
+    once; both results derive from that scan.
+    """
+    fields = [T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(schema))]
+    as_text = T.StructType([*fields, T.StructField(CORRUPT, T.StringType(), True)])
+    raw = (
+        spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+        .schema(as_text).csv(path)
+    )
+    typed = [
+        (F.col(f"_c{i}") if isinstance(f.dataType, T.StringType) else F.col(f"_c{i}").try_cast(f.dataType))
+        for i, f in enumerate(schema.fields)
+    ]
+    shaped = raw.where(F.col(CORRUPT).isNull())
+    clean = shaped.select(*[c.alias(f.name) for c, f in zip(typed, schema.fields)])
+    start = F.lit(started_at).cast("timestamp_ntz")
+    bad_fields = shaped.select(
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(f.name).alias("colname"), F.lit(f.dataType.simpleString()).alias("type"),
+                F.col(f"_c{i}").alias("raw_field_value"),
+                (F.col(f"_c{i}").isNotNull() & typed[i].isNull()).alias("bad"),
+            )
+            for i, f in enumerate(schema.fields)
+        ])).alias("_f")
+    ).select("_f.*").where("bad").select(
+        start.alias("starttime"), F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("raw_line"),
+        "colname", "raw_field_value", "type", F.lit("Invalid value for declared type").alias("err_reason"),
+    )
+    # Spark reads the corrupt-record column only beside a data column, hence the coalesce.
+    bad_lines = raw.where(F.col(CORRUPT).isNotNull()).select(
+        start.alias("starttime"), F.lit(table).alias("table_name"),
+        F.coalesce(F.col(CORRUPT), F.col("_c0")).alias("raw_line"),
+        F.lit(None).cast("string").alias("colname"), F.lit(None).cast("string").alias("raw_field_value"),
+        F.lit(None).cast("string").alias("type"), F.lit("Wrong number of fields").alias("err_reason"),
+    )
+    return clean, bad_fields.unionByName(bad_lines)

@@ -56,3 +56,32 @@ def test_manifest_counts_repeated_rows(spark, sf001):
     got = dict(load_dataset(spark, dataset_manifest(sf001)).collect())
     assert got["orders"] == spark.read.parquet(sf001 + "/raw_orders.parquet").count()
     assert len(got) == 9
+
+
+def test_delimited_load_lists_bad_fields_and_bad_lines(spark):
+    from marketlens.schemas import STORED_SCHEMAS
+    from marketlens.sources.delimited import load_delimited_checked
+
+    folder = tempfile.mkdtemp(prefix="pipe-")
+    # Made-up staging lines: one good row, one with text in an integer column, one with an extra field.
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("s1|1037|sao paulo|SP\ns2|x|rio|RJ\ns3|20010|rio|RJ|extra\n")
+    clean, rejects = load_delimited_checked(
+        spark, folder, STORED_SCHEMAS["dim_sellers"], "dim_sellers", dt.datetime(2027, 1, 1)
+    )
+    assert sorted((r.seller_id, r.seller_zip_code_prefix) for r in clean.collect()) == [("s1", 1037), ("s2", None)]
+    got = sorted((r.colname or "", r.raw_field_value or "", r.err_reason) for r in rejects.collect())
+    assert got == [("", "", "Wrong number of fields"), ("seller_zip_code_prefix", "x", "Invalid value for declared type")]
+
+
+def test_mean_coordinates_counts_each_zip_once(spark):
+    from marketlens.operators.aggregates import mean_coordinates
+
+    rows = spark.createDataFrame([("SP", 1037), ("SP", 1037), ("SP", 2000), ("RJ", 3000)], "state string, zip int")
+    pts = spark.createDataFrame(
+        [(1037, -23.0, -46.0), (1037, -24.0, -47.0), (2000, -20.0, -40.0)],
+        "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double",
+    )
+    got = {r.state: (round(r.geolocation_lat, 6), round(r.geolocation_lng, 6))
+           for r in mean_coordinates(rows, ["state"], "zip", pts, "geolocation_zip_code_prefix").collect()}
+    assert got == {"SP": (-22.333333, -44.333333)}

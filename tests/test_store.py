@@ -122,3 +122,12 @@ def test_staging_round_trip_keeps_awkward_text(spark, store):
     df = spark.createDataFrame(rows, STORED_SCHEMAS["dim_customers"])
     out = warehouse.staging_round_trip(spark, {"dim_customers": df}, store.root + "/staging").collect()
     assert [(r.table_name, r.row_count, r.changed_rows) for r in out] == [("dim_customers", 4, 0)]
+
+
+def test_empty_typed_tables(spark, store):
+    from marketlens.schemas import STORED_SCHEMAS
+
+    outcomes = warehouse.create_empty_tables(store)
+    assert all(o.row_count == 0 for o in outcomes)
+    fact = store.read("fact_order_items")
+    assert fact.count() == 0 and fact.schema == STORED_SCHEMAS["fact_order_items"]
