@@ -9,14 +9,24 @@ report as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import profile
-from marketlens.plans import dashboard, delivery, reports, rfm, star
-from marketlens.schemas import TIMESTAMP_COLUMNS
+from marketlens.operators.cleaning import parse_timestamps, truncate_strings
+from marketlens.plans import dashboard, delivery, reports, rfm, star, warehouse
+from marketlens.schemas import CUSTOMER_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.session import warehouse_root
-from marketlens.sources.raw import RawInputs
+from marketlens.sources import rejects
+from marketlens.sources.raw import RawInputs, dataset_manifest, load_dataset
 from marketlens.sources.store import TableStore
+from marketlens.streaming import kpis
+
+log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, root: str) -> RawInputs:
@@ -98,9 +108,6 @@ def parse_review_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def truncate_declared_widths(spark: SparkSession, root: str) -> DataFrame:
     """Raw customer rows with texts cut to their declared byte widths."""
-    from marketlens.operators.cleaning import truncate_strings
-    from marketlens.schemas import CUSTOMER_WIDTHS
-
     return truncate_strings(_raw(spark, root).customers, CUSTOMER_WIDTHS)
 
 
@@ -309,16 +316,12 @@ def store_for(spark: SparkSession, root: str) -> TableStore:
     and a digest of its full path), so loads of different datasets never
     replace each other's tables.
     """
-    import hashlib
-
     name = root.rstrip("/").rsplit("/", 1)[-1] or "dataset"
     digest = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return TableStore(spark, f"{warehouse_root(spark).rstrip('/')}/{name}-{digest}")
 
 
 def _ensure_star(spark: SparkSession, root: str):
-    from marketlens.plans import warehouse
-
     store = store_for(spark, root)
     warehouse.run_star_schema(_raw(spark, root), store, resume=True)
     return store
@@ -326,15 +329,11 @@ def _ensure_star(spark: SparkSession, root: str):
 
 def load_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Rows read per input of the dataset's manifest; fails if any input is missing."""
-    from marketlens.sources.raw import dataset_manifest, load_dataset
-
     return load_dataset(spark, dataset_manifest(root))
 
 
 def star_schema_etl(spark: SparkSession, root: str) -> DataFrame:
     """Whole load into the dataset's store; rows held per stored table."""
-    from marketlens.plans import warehouse
-
     outcomes = warehouse.run_star_schema(_raw(spark, root), store_for(spark, root), resume=False)
     return warehouse.outcomes_frame(spark, outcomes)
 
@@ -345,8 +344,6 @@ def star_schema_restart(spark: SparkSession, root: str) -> DataFrame:
     What happened to each table (replaced or kept) is stored as the run log
     table ``runs/star_schema`` next to the tables.
     """
-    from marketlens.plans import warehouse
-
     store = store_for(spark, root)
     outcomes = warehouse.run_star_schema(_raw(spark, root), store, resume=True)
     store.write(
@@ -361,8 +358,6 @@ def star_schema_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def load_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store the six star-schema tables in order, stopping at the first failure."""
-    from marketlens.plans import warehouse
-
     raw = _raw(spark, root).check()
     outcomes = warehouse.load_warehouse(store_for(spark, root), star.build_star_schema(raw))
     return warehouse.warehouse_report(spark, outcomes)
@@ -370,16 +365,12 @@ def load_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run and store the three saved reports over the stored star schema."""
-    from marketlens.plans import warehouse
-
     store = _ensure_star(spark, root)
     return warehouse.run_reports(store, warehouse.saved_reports(store))
 
 
 def rfm_view_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and replace the stored customer RFM table; returns it as stored."""
-    from marketlens.plans import warehouse
-
     store = _ensure_star(spark, root)
     warehouse.refresh_rfm(store, resume=False)
     return store.read(warehouse.RFM_TABLE)
@@ -387,15 +378,11 @@ def rfm_view_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace the four dashboard extracts; rows written per extract."""
-    from marketlens.plans import warehouse
-
     return warehouse.refresh_extracts(_ensure_star(spark, root))
 
 
 def write_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store fact and orders clustered by order, and the RFM table by buyer."""
-    from marketlens.plans import warehouse
-
     raw = _raw(spark, root).check()
     store = _ensure_star(spark, root)
     rows = []
@@ -409,30 +396,20 @@ def write_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def overwrite_table(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored product dimension and return it as stored."""
-    import logging
-
-    from marketlens.plans import warehouse
-
     store = store_for(spark, root)
     outcome = warehouse.store_table(store, "dim_products", dim_products(spark, root))
-    logging.getLogger(__name__).info("dim_products stored with %s rows", outcome.row_count)
+    log.info("dim_products stored with %s rows", outcome.row_count)
     return store.read("dim_products")
 
 
 def staging_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Export the six star tables as pipe-delimited text and load them back."""
-    import uuid
-
-    from marketlens.plans import warehouse
-
     raw = _raw(spark, root).check()
     staging = f"{store_for(spark, root).root}/staging/{uuid.uuid4().hex}"
     return warehouse.staging_round_trip(spark, star.build_star_schema(raw), staging)
 
 
 def _reject_inputs(raw: RawInputs) -> dict:
-    from marketlens.schemas import TIMESTAMP_COLUMNS
-
     return {
         "raw_orders": (raw.orders, "order_id", TIMESTAMP_COLUMNS["orders"]),
         "raw_reviews": (raw.reviews, "review_id", TIMESTAMP_COLUMNS["reviews"]),
@@ -441,8 +418,6 @@ def _reject_inputs(raw: RawInputs) -> dict:
 
 
 def _run_start():
-    import datetime as dt
-
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -453,13 +428,9 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     inputs are stored under ``clean/`` with the rejected fields set to NULL.
     Returns the stored rejects.
     """
-    from marketlens.operators.cleaning import parse_timestamps
-    from marketlens.schemas import TIMESTAMP_COLUMNS
-    from marketlens.sources.rejects import timestamp_rejects
-
     raw = _raw(spark, root).check()
     store = store_for(spark, root)
-    store.write("load_rejects", timestamp_rejects(_reject_inputs(raw), _run_start()))
+    store.write("load_rejects", rejects.timestamp_rejects(_reject_inputs(raw), _run_start()))
     for table, name in (("raw_orders", "orders"), ("raw_reviews", "reviews"), ("raw_order_items", "order_items")):
         store.write(f"clean/{table}", parse_timestamps(raw.table(name), TIMESTAMP_COLUMNS[name]))
     return store.read("load_rejects")
@@ -467,9 +438,7 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_load_error(spark: SparkSession, root: str) -> DataFrame:
     """The most recent load reject of a fresh check of the dataset."""
-    from marketlens.sources.rejects import latest_load_error as latest, timestamp_rejects
-
-    return latest(timestamp_rejects(_reject_inputs(_raw(spark, root)), _run_start()))
+    return rejects.latest_load_error(rejects.timestamp_rejects(_reject_inputs(_raw(spark, root)), _run_start()))
 
 
 def streaming_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -478,11 +447,6 @@ def streaming_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     Streams the dataset's item table into per-batch partial results in the
     dataset's store, then returns the KPIs over everything processed.
     """
-    import uuid
-
-    from marketlens.sources.raw import dataset_manifest
-    from marketlens.streaming import kpis
-
     raw = _raw(spark, root)
     store = store_for(spark, root)
     run = f"{store.root}/streams/sales_kpis-{uuid.uuid4().hex}"
@@ -498,8 +462,6 @@ def orders_exploration(spark: SparkSession, root: str) -> DataFrame:
     category-revenue and delivery-versus-review outputs, in that order. One
     failing output does not stop the others.
     """
-    from marketlens.plans import warehouse
-
     steps = {
         "profile_schema": profile_schema, "null_counts": null_counts, "describe_columns": describe_columns,
         "distinct_counts": distinct_counts, "preview_orders": preview_orders,

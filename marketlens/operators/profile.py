@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketlens.sources.raw import FILE_ORDER
 
@@ -110,10 +109,12 @@ def preview(df: DataFrame, n: int = 5, order_by: str = FILE_ORDER) -> DataFrame:
     """First ``n`` rows in stored order, numbered from 1.
 
     Planned as a per-partition top-n on the scan's file-order column, so only
-    ``n`` rows per partition move.
+    ``n`` rows per partition move. The surviving ``n`` rows are numbered by
+    sorting them as one small array.
     """
-    firsts = df.orderBy(F.col(order_by)).limit(n)
     rest = [c for c in df.columns if c != order_by]
-    # The window only sees the n rows that survived the limit.
-    numbered = firsts.withColumn("row_number", F.row_number().over(Window.orderBy(order_by)))
-    return numbered.select(F.col("row_number").cast("int"), *rest)
+    firsts = df.orderBy(F.col(order_by)).limit(n)
+    packed = firsts.agg(F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_o"), *rest))).alias("_rows"))
+    return packed.select(F.posexplode("_rows").alias("_i", "_r")).select(
+        (F.col("_i") + 1).cast("int").alias("row_number"), *[F.col(f"_r.{c}").alias(c) for c in rest]
+    )

@@ -101,6 +101,18 @@ class TableStore:
                 return StoredVersion(table, name, path, int(meta["row_count"]), meta.get("fingerprint"))
         return None
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables stored directly under ``<root>/<prefix>``."""
+        base = self._Path(f"{self.root}/{prefix}".rstrip("/"))
+        if not self._fs.exists(base):
+            return []
+        names = []
+        for st in self._fs.listStatus(base):
+            name = st.getPath().getName()
+            if st.isDirectory() and not name.startswith(("v-", "_", ".")):
+                names.append(f"{prefix.rstrip('/')}/{name}" if prefix else name)
+        return sorted(names)
+
     def _next_version(self, table: str) -> str:
         """A version name that sorts after every existing version of the table."""
         stamp = int(time.time() * 1000)

@@ -79,19 +79,15 @@ def start(
 def committed_partials(spark: SparkSession, run_root: str) -> DataFrame | None:
     """All committed per-batch partials of a run, one version per batch."""
     store = TableStore(spark, f"{run_root.rstrip('/')}/partials")
-    base = store._Path(store.root)
-    if not store._fs.exists(base):
-        return None
     paths = []
-    for st in store._fs.listStatus(base):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch-"):
+    for name in store.tables():
+        if name.startswith("batch-"):
             cur = store.current(name)
             if cur is not None:
                 paths.append(cur.path)
     if not paths:
         return None
-    return spark.read.parquet(*sorted(paths))
+    return spark.read.parquet(*paths)
 
 
 def current_kpis(spark: SparkSession, run_root: str, orders: DataFrame, customers: DataFrame) -> DataFrame:
