@@ -14,25 +14,22 @@ def truncate_utf8(c: Column | str, width: int) -> Column:
     """Cut text to at most ``width`` UTF-8 bytes without splitting a character.
 
     A character that the cut would split is dropped whole, so ``'são'`` at 2
-    bytes gives ``'s'``. Text already within the width is returned unchanged,
-    and only over-long values pay for the per-character walk.
+    bytes gives ``'s'``. The first ``width`` bytes are taken and repaired
+    with ``make_valid_utf8``: whole characters decode as themselves and a
+    split last character turns into at most three replacement characters.
+    With ``k`` the repaired length, the answer is the longest of the first
+    ``k``, ``k-1``, ``k-2`` or ``k-3`` characters that fits the width. Only
+    built-in expressions are used, so the cut stays inside whole-stage code
+    generation.
     """
     c = _col(c)
-    # Code points of the first `width` characters; no kept prefix can be longer.
-    chars = F.regexp_extract_all(F.substring(c, 1, width), F.lit(r"(?s)."), 0)
-    start = F.struct(F.lit(0).alias("nbytes"), F.lit(0).alias("nchars"))
-
-    def step(acc: Column, ch: Column) -> Column:
-        grown = acc["nbytes"] + F.octet_length(ch)
-        return F.when(
-            grown <= width,
-            F.struct(grown.alias("nbytes"), (acc["nchars"] + 1).alias("nchars")),
-        ).otherwise(F.struct(F.lit(width + 1).alias("nbytes"), acc["nchars"].alias("nchars")))
-
-    kept = F.aggregate(chars, start, step)["nchars"]
-    return F.when(F.octet_length(c) <= width, c).otherwise(F.substring(c, F.lit(1), kept))
-
-
+    repaired = F.make_valid_utf8(F.substring(F.encode(c, "UTF-8"), 1, width).cast("string"))
+    k = F.char_length(repaired)
+    out = F.when(F.octet_length(c) <= width, c)
+    for drop in range(4):
+        prefix = F.substring(c, F.lit(1), k - drop)
+        out = out.when(F.octet_length(prefix) <= width, prefix)
+    return out
 def normalize_name(c: Column | str) -> Column:
     """Header normalization: lower case, trim edge white space, spaces to ``_``.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.aggregates import group_mode
 from marketlens.operators.cleaning import (
     cast_integers,
     distinct_rows,
@@ -123,12 +122,24 @@ def summarize_payments(payments: DataFrame) -> DataFrame:
     """Per order: total value, most installments, most frequent payment type.
 
     Ties of the most frequent type go to the smallest text; NULL when all
-    types are NULL. Every row counts, repeated rows included.
+    types are NULL. Every row counts, repeated rows included. Rows are first
+    counted per (order, type) with a map-side combine; per order, the type
+    with the smallest (-count, type) pair is the mode. Both levels are plain
+    hash aggregations, so a hot order collapses map-side.
     """
-    return payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(20,2)")).alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"),
-        group_mode("payment_type").alias("payment_type"),
+    per_type = payments.where(F.col("order_id").isNotNull()).groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("payment_value").alias("_value"),
+        F.max("payment_installments").alias("_installments"),
+    )
+    ranked = F.when(
+        F.col("payment_type").isNotNull(),
+        F.struct((-F.col("_n")).alias("neg_count"), F.col("payment_type").alias("type")),
+    )
+    return per_type.groupBy("order_id").agg(
+        F.coalesce(F.sum("_value"), F.lit(0).cast("decimal(20,2)")).alias("payment_value"),
+        F.max("_installments").alias("payment_installments"),
+        F.min(ranked)["type"].alias("payment_type"),
     )
 
 

@@ -85,3 +85,24 @@ def test_mean_coordinates_counts_each_zip_once(spark):
     got = {r.state: (round(r.geolocation_lat, 6), round(r.geolocation_lng, 6))
            for r in mean_coordinates(rows, ["state"], "zip", pts, "geolocation_zip_code_prefix").collect()}
     assert got == {"SP": (-22.333333, -44.333333)}
+
+
+def test_file_order_spans_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from marketlens.operators.cleaning import keep_first
+    from marketlens.sources.raw import FILE_ORDER, read_parquet
+
+    folder = tempfile.mkdtemp(prefix="multi-") + "/t"
+    spark.range(0, 300, 1, 5).select((F.col("id") % 7).alias("k"), F.col("id")).write.parquet(folder)
+    expect = []
+    for f in sorted(glob.glob(folder + "/*.parquet")):
+        expect += pq.read_table(f).to_pylist()
+    first = {}
+    for r in expect:
+        first.setdefault(r["k"], r["id"])
+    df = read_parquet(spark, folder, with_file_order=True)
+    assert [r.id for r in df.orderBy(FILE_ORDER).collect()] == [r["id"] for r in expect]
+    assert dict(keep_first(df, ["k"], FILE_ORDER, ["k", "id"]).collect()) == first
