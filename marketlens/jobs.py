@@ -445,14 +445,13 @@ def streaming_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline KPIs kept current while order items arrive as a stream.
 
     Streams the dataset's item table into per-batch partial results in the
-    dataset's store, then returns the KPIs over everything processed.
+    dataset's store and returns the KPIs over everything processed. The
+    progress folder is fixed per dataset, so running the job again resumes
+    from its saved progress and only new item files are read.
     """
     raw = _raw(spark, root)
-    store = store_for(spark, root)
-    run = f"{store.root}/streams/sales_kpis-{uuid.uuid4().hex}"
-    return kpis.run_to_completion(
-        spark, dataset_manifest(root)["order_items"], raw.orders, raw.customers, run
-    )
+    run = f"{store_for(spark, root).root}/streams/sales_kpis"
+    return kpis.run_to_completion(spark, dataset_manifest(root)["order_items"], raw.orders, raw.customers, run)
 
 
 def orders_exploration(spark: SparkSession, root: str) -> DataFrame:
