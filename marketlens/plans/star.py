@@ -45,13 +45,18 @@ def _declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def dim_customers(customers: DataFrame) -> DataFrame:
+def dim_customers(customers: DataFrame, one_per_customer: bool = False) -> DataFrame:
     """Distinct (person, zip prefix, city, state), compared exactly, after width cuts.
 
-    A person with two addresses keeps two rows.
+    A person with two addresses keeps two rows. With ``one_per_customer``
+    (``customers`` must then carry the scan's file-order column) each person
+    keeps only the address of their first row in file order.
     """
     cut = truncate_strings(customers, TEXT_WIDTHS["dim_customers"])
-    return _declared(distinct_rows(cut, list(STORED_SCHEMAS["dim_customers"].names)), "dim_customers")
+    cols = list(STORED_SCHEMAS["dim_customers"].names)
+    if one_per_customer:
+        return _declared(keep_first(cut, ["customer_unique_id"], FILE_ORDER, cols), "dim_customers")
+    return _declared(distinct_rows(cut, cols), "dim_customers")
 
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:

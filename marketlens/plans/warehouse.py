@@ -30,8 +30,6 @@ log = logging.getLogger(__name__)
 
 RFM_TABLE = "customer_rfm"
 RFM_SORT = ["monetary_score", "frequency_score", "recency_score"]
-SAVED_REPORTS = ("sales_kpis", "sales_by_state", "top_rfm_customers")
-EXTRACTS = ("kpi_labels", "sales_map", "rfm_segment_detail", "review_score_by_delivery")
 
 # Physical layout of stored tables: (hash-partition column, sort within files).
 CLUSTERING: dict[str, tuple[str, list[str]]] = {
@@ -59,14 +57,23 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return cut.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _kept(store: TableStore, table: str, fingerprint: str | None) -> Outcome | None:
+    """The current version as ``kept`` when it was stored from the same fingerprint."""
+    if fingerprint is None:
+        return None
+    cur = store.current(table)
+    if cur is not None and cur.fingerprint == fingerprint:
+        return Outcome(table, "kept", cur.row_count, cur.version)
+    return None
+
+
 def store_table(
     store: TableStore, table: str, df: DataFrame, fingerprint: str | None = None, resume: bool = False
 ) -> Outcome:
     """Replace one stored table, or keep it when ``resume`` and it is already current."""
-    if resume and fingerprint is not None:
-        cur = store.current(table)
-        if cur is not None and cur.fingerprint == fingerprint:
-            return Outcome(table, "kept", cur.row_count, cur.version)
+    kept = _kept(store, table, fingerprint) if resume else None
+    if kept is not None:
+        return kept
     part, sort = CLUSTERING.get(table, (None, None))
     out = conform(df, table) if table in STORED_SCHEMAS else df
     v: StoredVersion = store.write(table, out, fingerprint, partition_by=part, sort_within=sort)
@@ -110,10 +117,13 @@ def refresh_rfm(store: TableStore, resume: bool = False) -> Outcome:
     if fact_v is None or cust_v is None:
         raise FileNotFoundError("the fact and customer dimension must be stored before the RFM table")
     fp = f"rfm:{fact_v.version}:{cust_v.version}"
+    kept = _kept(store, RFM_TABLE, fp) if resume else None
+    if kept is not None:
+        return kept
     fact = store.spark.read.parquet(fact_v.path)
     dim_c = store.spark.read.parquet(cust_v.path)
     profile = rfm.customer_rfm(rfm.rfm_scores(rfm.rfm_metrics(fact)), dim_c)
-    return store_table(store, RFM_TABLE, profile, fp, resume)
+    return store_table(store, RFM_TABLE, profile, fp)
 
 
 def run_star_schema(raw: RawInputs, store: TableStore, resume: bool = False) -> list[Outcome]:

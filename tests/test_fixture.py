@@ -130,3 +130,13 @@ def test_review_box_quartiles(spark, root):
 def test_orders_without_items(spark, root):
     got = rows(jobs.orders_without_items(spark, root), "order_id", "reason")
     assert got == [("o7", "no_items")]
+
+
+def test_one_address_per_customer(spark, root):
+    from marketlens.plans import star
+    from marketlens.sources.raw import RawInputs
+
+    raw = RawInputs.from_root(spark, root)
+    dim = star.dim_customers(raw.table("customers", with_file_order=True), one_per_customer=True)
+    got = {r.customer_unique_id: r.customer_state for r in dim.collect()}
+    assert len(got) == 6 and got["u1"] == "SP"
