@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.measures import count_label, delivery_timeline, money_label
 from marketlens.functions.text import zip_label
-from marketlens.plans.reference_sql import with_fact
+from marketlens.plans.expected_sql import with_fact
 
 PERSON = "customer_unique_id"
 
@@ -173,7 +173,7 @@ def approx_buyers_by_state(fact: DataFrame, dim_customers: DataFrame, rsd: float
     )
 
 
-# Reference SQL (DuckDB) stating what the extracts return, for the tests.
+# Expected results as DuckDB SQL, stating what the extracts return, for the tests.
 
 _REV = (
     "(CASE WHEN sum(price) IS NULL AND sum(freight_value) IS NULL THEN NULL "

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_revenue
 from marketlens.operators.aggregates import value_counts
 from marketlens.operators.ranking import top_k
-from marketlens.plans.reference_sql import ordered, ts, with_fact
+from marketlens.plans.expected_sql import ordered, ts, with_fact
 from marketlens.plans.star import broadcast_if_small
 
 KPI_LABEL = "KPIs"
@@ -93,7 +93,7 @@ def top_category_revenue(items: DataFrame, products: DataFrame, translation: Dat
     )
 
 
-# Reference SQL (DuckDB) stating what the reports return, for the tests.
+# Expected results as DuckDB SQL, stating what the reports return, for the tests.
 
 SALES_KPIS_SQL = with_fact("""
 SELECT 'KPIs' AS analysis_type, sum(price + freight_value)::DECIMAL(38,2) AS total_revenue,

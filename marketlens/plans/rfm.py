@@ -16,7 +16,7 @@ from marketlens.operators.cleaning import keep_first
 from marketlens.operators.ranking import global_ntile, top_k
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.raw import FILE_ORDER
-from marketlens.plans.reference_sql import ordered as _ordered, with_fact as _with_fact
+from marketlens.plans.expected_sql import ordered as _ordered, with_fact as _with_fact
 
 KEY = "customer_unique_id"
 SCORE_COLUMNS = ("recency_score", "frequency_score", "monetary_score")
@@ -119,7 +119,7 @@ def segment_filter_domain(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("buyer_rows"))
 
 
-# Reference SQL (DuckDB) stating what the plans return, for the tests.
+# Expected results as DuckDB SQL, stating what the plans return, for the tests.
 
 RFM_METRICS_SQL = _with_fact("SELECT * FROM rfm_base")
 

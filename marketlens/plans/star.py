@@ -21,7 +21,7 @@ from marketlens.operators.cleaning import (
 )
 from marketlens.schemas import STORED_SCHEMAS, TEXT_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.sources.raw import FILE_ORDER, RawInputs
-from marketlens.plans.reference_sql import cut as _cut, ordered as _ordered, ts as _ts, with_fact as _with_fact
+from marketlens.plans.expected_sql import cut as _cut, ordered as _ordered, ts as _ts, with_fact as _with_fact
 
 # Largest lookup (rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -227,7 +227,7 @@ def orders_without_items(orders_ordered: DataFrame, customers: DataFrame, items:
     return no_items.unionByName(no_customer).select("order_id", "order_status", "reason")
 
 
-# Reference SQL (DuckDB) stating what the builders return, for the tests.
+# Expected results as DuckDB SQL, stating what the builders return, for the tests.
 
 DIM_CUSTOMERS_SQL = _with_fact("SELECT * FROM dim_customers")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens import __version__
 from marketlens.plans import dashboard, delivery, reports, rfm, star
-from marketlens.plans.reference_sql import with_fact
+from marketlens.plans.expected_sql import with_fact
 from marketlens.schemas import STAR_TABLES, STORED_SCHEMAS, TEXT_WIDTHS
 from marketlens.operators.cleaning import truncate_strings
 from marketlens.sources.delimited import load_delimited, write_delimited
@@ -229,7 +229,7 @@ def staging_round_trip(
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed_rows bigint")
 
 
-# Reference SQL (DuckDB) stating what the load jobs report, for the tests.
+# Expected results as DuckDB SQL, stating what the load jobs report, for the tests.
 
 def _counts_sql(names: Sequence[str], extra: str = "") -> str:
     return " UNION ALL ".join(

@@ -127,7 +127,7 @@ def load_dataset(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the manifest load over a dataset's tables, for the tests.
+# Expected results as DuckDB SQL, for the manifest load over a dataset's tables, for the tests.
 LOAD_DATASET_MANIFEST_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS input_name, (SELECT count(*) FROM {table}) AS row_count"
     for name, table in DATASET_TABLES.items()

@@ -22,6 +22,7 @@ def one_col(spark, values, ddl="s string"):
 
 
 def test_parse_timestamp_accepts_only_the_three_layouts(spark):
+    # Made-up timestamp texts, several deliberately malformed.
     texts = ["2018-01-02 03:04:05", "2018-01-02T03:04:05", "2018-01-02", "2018-02-30 10:00:00",
              "0000-00-00 00:00:00", "01/02/2018 10:00", "2018/01/02 03:04:05", "not available", "",
              " 2018-01-02", "2018-01-02 24:00:00", "2018-1-2", None, "2016-02-29 23:59:59"]

@@ -117,6 +117,7 @@ def test_reports_isolate_failures(spark, store):
 def test_staging_round_trip_keeps_awkward_text(spark, store):
     from marketlens.schemas import STORED_SCHEMAS
 
+    # Made-up customer rows with delimiters, quotes, line breaks and edge spaces in the text.
     rows = [("u|1", 1037, ' "quoted" city ', "SP"), ("u2", None, "", None), ("u3", 5, "são\npaulo", "RJ"),
             ("u4", 7, "NULL-ish", " x")]
     df = spark.createDataFrame(rows, STORED_SCHEMAS["dim_customers"])
