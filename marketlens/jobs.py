@@ -252,10 +252,7 @@ def review_mean_by_delivery(spark: SparkSession, root: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quartiles per buyer state."""
     raw = _raw(spark, root)
-    orders = _dim_orders(raw)
-    return delivery.approx_delay_quantiles(
-        delivery.delivery_delay_days(orders), orders, raw.table("customers", with_file_order=True)
-    )
+    return delivery.approx_delay_quantiles(_dim_orders(raw), raw.table("customers", with_file_order=True))
 
 
 # Dashboard -------------------------------------------------------------------

@@ -52,12 +52,19 @@ def start(
     orders: DataFrame,
     customers: DataFrame,
     run_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume, from ``run_root``'s checkpoint) the streaming KPI job."""
+    """Start (or resume, from ``run_root``'s checkpoint) the streaming KPI job.
+
+    ``max_files_per_trigger`` caps the files per micro-batch (no cap by
+    default); with ``available_now`` the query processes what is there and
+    stops, otherwise it keeps polling for new files.
+    """
     store = TableStore(spark, f"{run_root.rstrip('/')}/partials")
-    reader = spark.readStream.schema(RAW_SCHEMAS["order_items"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RAW_SCHEMAS["order_items"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, only = _stream_location(spark, items_path)
     if only is not None:
         reader = reader.option("pathGlobFilter", only)
