@@ -41,7 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("dataset")
     parser.add_argument("output", nargs="?")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"marketlens {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"marketlens {args.job}")
+        # Checkpoints of exact tiles are removed once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     for key, value in SCALE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
