@@ -132,3 +132,20 @@ def test_empty_typed_tables(spark, store):
     assert all(o.row_count == 0 for o in outcomes)
     fact = store.read("fact_order_items")
     assert fact.count() == 0 and fact.schema == STORED_SCHEMAS["fact_order_items"]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    left = spark.range(200).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 7).alias("a"))
+    right = spark.range(200).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 5).alias("b"))
+    warehouse.write_bucketed_table(left, "bucketed_left", "order_id", ["a"], 4)
+    warehouse.write_bucketed_table(right, "bucketed_right", "order_id", ["b"], 4)
+    try:
+        joined = spark.table("bucketed_left").join(spark.table("bucketed_right"), "order_id")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 200
+        assert "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS bucketed_left")
+        spark.sql("DROP TABLE IF EXISTS bucketed_right")
