@@ -10,9 +10,11 @@ from the same inputs and redoes the rest; no table ever holds rows twice.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +82,18 @@ def store_table(
     return Outcome(table, "replaced", v.row_count, v.version)
 
 
+def code_digest() -> str:
+    """Digest of this package's source, so tables built by other code are never kept."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256(__version__.encode("utf-8"))
+    for src in sorted(root.rglob("*.py")):
+        digest.update(src.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(src.read_bytes())
+    return digest.hexdigest()
+
+
 def _inputs_fingerprint(raw: RawInputs) -> str:
-    return input_fingerprint(raw.spark, [raw.manifest[n] for n in sorted(raw.manifest)], salt=__version__)
+    return input_fingerprint(raw.spark, [raw.manifest[n] for n in sorted(raw.manifest)], salt=code_digest())
 
 
 def load_warehouse(
