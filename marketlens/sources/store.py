@@ -124,6 +124,20 @@ class TableStore:
                     stamp = max(stamp, int(name.split("-")[1]) + 1)
         return f"v-{stamp:015d}-{uuid.uuid4().hex[:8]}"
 
+    def register_views(self, tables: list[str] | None = None) -> list[str]:
+        """Register the current version of each table as a temporary view for ``spark.sql``.
+
+        View names are the table names with ``/`` turned into ``_``. The
+        views pin the version current now; call again after a load.
+        """
+        names = tables if tables is not None else self.tables()
+        done = []
+        for name in names:
+            if self.current(name) is not None:
+                self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+                done.append(name.replace("/", "_"))
+        return done
+
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``; fails when it was never stored."""
         cur = self.current(table)

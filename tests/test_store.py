@@ -149,3 +149,16 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql("DROP TABLE IF EXISTS bucketed_left")
         spark.sql("DROP TABLE IF EXISTS bucketed_right")
+
+
+def test_stored_tables_as_sql_views(spark, store, fixture_root):
+    raw = RawInputs.from_root(spark, fixture_root)
+    warehouse.run_star_schema(raw, store)
+    views = store.register_views()
+    assert {"fact_order_items", "dim_customers", "customer_rfm"} <= set(views)
+    (row,) = spark.sql(
+        "SELECT c.customer_state, SUM(f.price + f.freight_value) AS revenue FROM fact_order_items f "
+        "JOIN dim_customers c ON f.customer_unique_id = c.customer_unique_id "
+        "WHERE c.customer_state = 'MG' GROUP BY c.customer_state"
+    ).collect()
+    assert str(row.revenue) == "11.50"
