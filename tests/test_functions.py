@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions import (
     count_label, delay_days, delivery_timeline, delivery_timeliness, money_label, normalize_name,
@@ -117,3 +116,13 @@ def test_keep_first_follows_the_given_order(spark):
     ).repartition(3)
     got = dict(keep_first(df, ["k"], "o", ["k", "v"]).collect())
     assert got == {"z": "first", "y": "only"}
+
+
+def test_single_value_label(spark):
+    from marketlens.operators.aggregates import single_value
+
+    df = spark.createDataFrame(
+        [("a", "x"), ("a", "x"), ("b", "x"), ("b", "y"), ("c", None), ("d", None), ("d", "z")], "g string, v string"
+    )
+    got = dict(df.groupBy("g").agg(single_value("v")).collect())
+    assert got == {"a": "x", "b": "*", "c": None, "d": "z"}
