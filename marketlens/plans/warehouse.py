@@ -318,12 +318,13 @@ def create_empty_tables(store: TableStore, tables: Sequence[str] = (*STAR_TABLES
 
 
 def write_bucketed_table(
-    df: DataFrame, name: str, key: str, sort_by: Sequence[str], buckets: int, mode: str = "overwrite"
+    df: DataFrame, name: str, key: str, sort_by: Sequence[str], buckets: int, mode: str = "errorifexists"
 ) -> None:
     """Save ``df`` as a catalog table bucketed by ``key`` and sorted within buckets.
 
     Two tables bucketed on the same key into the same number of buckets join
     without a shuffle. This needs a persistent catalog (for example a Hive
     metastore); path-based stores use ``TableStore.write(partition_by=...)``.
+    An existing table is an error unless the caller passes another ``mode``.
     """
     df.write.mode(mode).bucketBy(buckets, key).sortBy(*sort_by).saveAsTable(name)
