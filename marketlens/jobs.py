@@ -249,6 +249,12 @@ def review_mean_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return delivery.review_mean_by_delivery(_fact(raw), _dim_orders(raw), star.summarize_reviews(raw.reviews))
 
 
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: orders, late orders under both rules, late share and mean review."""
+    raw = _raw(spark, root)
+    return delivery.seller_delivery_performance(_fact(raw), _dim_orders(raw), star.summarize_reviews(raw.reviews))
+
+
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quartiles per buyer state."""
     raw = _raw(spark, root)

@@ -13,7 +13,7 @@ LAZY_JOBS = [
     "rfm_segment_detail", "order_status_distribution", "review_score_distribution", "top_product_categories",
     "top_customer_states", "top_category_revenue", "profile_schema", "null_counts", "describe_columns",
     "distinct_counts", "delivery_delay_days", "delivery_class_counts", "review_box_by_timeliness",
-    "review_score_by_delivery", "review_mean_by_delivery", "approx_delay_quantiles", "measures_by_dimensions",
+    "review_score_by_delivery", "review_mean_by_delivery", "approx_delay_quantiles", "seller_delivery_performance", "measures_by_dimensions",
     "dashboard_revenue_by_state", "seller_sales", "sales_map", "kpi_labels", "approx_buyers_by_state",
 ]
 
