@@ -140,3 +140,10 @@ def test_one_address_per_customer(spark, root):
     dim = star.dim_customers(raw.table("customers", with_file_order=True), one_per_customer=True)
     got = {r.customer_unique_id: r.customer_state for r in dim.collect()}
     assert len(got) == 6 and got["u1"] == "SP"
+
+
+def test_seller_delivery_performance(spark, root):
+    got = {r.seller_id: (r.total_orders, r.late_orders_full_day, r.late_orders_any, r.in_transit_orders,
+                         round(r.late_share, 6), r.mean_review)
+           for r in jobs.seller_delivery_performance(spark, root).collect()}
+    assert got == {"s1": (4, 0, 0, 2, 0.0, 3.25), "s2": (3, 1, 2, 0, round(2 / 3, 6), 3.0)}
