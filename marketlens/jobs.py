@@ -194,6 +194,13 @@ def top_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_category_revenue(raw.order_items, raw.products, raw.category_translation)
 
 
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, reviewed orders and mean review per product category."""
+    raw = _raw(spark, root)
+    products = star.dim_products(raw.table("products", with_file_order=True), raw.category_translation)
+    return reports.category_review_scores(_fact(raw), products, star.summarize_reviews(raw.reviews))
+
+
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
     """Schema profile of the raw orders."""
     return profile.profile_schema(_raw(spark, root).orders)

@@ -93,6 +93,27 @@ def top_category_revenue(items: DataFrame, products: DataFrame, translation: Dat
     )
 
 
+def category_review_scores(fact: DataFrame, dim_products: DataFrame, review_rollup: DataFrame) -> DataFrame:
+    """Per product category: orders containing it, reviewed orders and their mean review.
+
+    Categories are those of the product dimension (English where a
+    translation exists, NULL as its own group). An order counts once per
+    category however many of its items fall in it; ``mean_review`` is the
+    mean of the per-order review means over the reviewed orders. The fact is
+    reduced to distinct (product, order) pairs before the product join, so
+    hot products combine map-side.
+    """
+    pairs = fact.select("product_id", "order_id").distinct()
+    named = pairs.join(dim_products.select("product_id", "product_category_name"), "product_id")
+    per_order = named.select("product_category_name", "order_id").distinct()
+    rated = per_order.join(review_rollup.select("order_id", "review_mean"), "order_id", "left")
+    return rated.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count("review_mean").alias("reviewed_orders"),
+        F.avg("review_mean").alias("mean_review"),
+    )
+
+
 # Expected results as DuckDB SQL, stating what the reports return, for the tests.
 
 SALES_KPIS_SQL = with_fact("""
@@ -198,3 +219,21 @@ ORDERS_EXPLORATION_SQL = " UNION ALL ".join(
          "ON o.order_id = r.order_id WHERE r.review_score IS NOT NULL)"),
     )
 )
+
+CATEGORY_REVIEW_SCORES_SQL = with_fact("""
+, first_product AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY rn) AS k
+                 FROM (SELECT *, row_number() OVER () AS rn FROM raw_products))
+  WHERE k = 1 AND product_id IS NOT NULL
+), dim_products AS (
+  SELECT f.product_id, coalesce(t.product_category_name_english, f.product_category_name) AS product_category_name
+  FROM first_product f LEFT JOIN category_translation t ON f.product_category_name = t.product_category_name
+), per_order AS (
+  SELECT DISTINCT d.product_category_name, f.order_id
+  FROM fact f JOIN dim_products d ON f.product_id = d.product_id
+)
+SELECT p.product_category_name, count(*) AS order_count, count(r.review_mean) AS reviewed_orders,
+       avg(r.review_mean) AS mean_review
+FROM per_order p LEFT JOIN rev r ON r.order_id = p.order_id
+GROUP BY p.product_category_name
+""")

@@ -147,3 +147,9 @@ def test_seller_delivery_performance(spark, root):
                          round(r.late_share, 6), r.mean_review)
            for r in jobs.seller_delivery_performance(spark, root).collect()}
     assert got == {"s1": (4, 0, 0, 2, 0.0, 3.25), "s2": (3, 1, 2, 0, round(2 / 3, 6), 3.0)}
+
+
+def test_category_review_scores(spark, root):
+    got = {r.product_category_name: (r.order_count, r.reviewed_orders, r.mean_review)
+           for r in jobs.category_review_scores(spark, root).collect()}
+    assert got == {"health_beauty": (3, 2, 3.75), "auto": (3, 2, 4.75), "sem_traducao": (1, 1, 1.0), None: (1, 1, 2.0)}

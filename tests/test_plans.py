@@ -11,7 +11,7 @@ LAZY_JOBS = [
     "summarize_payments", "summarize_reviews", "orders_without_items", "sales_kpis", "sales_by_state",
     "rfm_metrics", "rfm_scores", "top_rfm_customers", "customer_rfm", "customer_rfm_one_address",
     "rfm_segment_detail", "order_status_distribution", "review_score_distribution", "top_product_categories",
-    "top_customer_states", "top_category_revenue", "profile_schema", "null_counts", "describe_columns",
+    "top_customer_states", "top_category_revenue", "category_review_scores", "profile_schema", "null_counts", "describe_columns",
     "distinct_counts", "delivery_delay_days", "delivery_class_counts", "review_box_by_timeliness",
     "review_score_by_delivery", "review_mean_by_delivery", "approx_delay_quantiles", "seller_delivery_performance", "measures_by_dimensions",
     "dashboard_revenue_by_state", "seller_sales", "sales_map", "kpi_labels", "approx_buyers_by_state",
