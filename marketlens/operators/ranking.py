@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import default_parallelism, ensure_checkpoint_dir
+from marketlens.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -43,10 +43,14 @@ def global_ntile(
     bounds are fixed once and survive lost executors. The global rank is then
     the row's local index plus the number of rows in earlier partitions; only
     one count per partition reaches the driver.
+
+    Without ``num_partitions`` the input's own partition count is used: for
+    the output of a shuffle or a checkpoint of one, adaptive execution has
+    already sized it to the data.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or default_parallelism(spark)
+    parts = num_partitions or max(1, df.rdd.getNumPartitions())
     laid_out = (
         df.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)

@@ -44,11 +44,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = conf_dir or _join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of task slots, used to size partition counts of derived tables."""
-    try:
-        return max(1, int(spark.sparkContext.defaultParallelism))
-    except Exception:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
