@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marketlens import jobs
@@ -40,3 +42,35 @@ def test_scans_prune_columns(spark, sf001):
     plan = plan_of(jobs.sales_kpis(spark, sf001))
     assert "ReadSchema: struct<order_id:string,order_item_id" not in plan
     assert "payment" not in plan and "review" not in plan
+
+
+@pytest.fixture()
+def static_plans(spark):
+    """Plans as planned before run time: no adaptive re-planning and no size-based broadcasts."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    """The columns of each hash-partitioning exchange, as 'a,b', without expression ids."""
+    keys = []
+    for cols in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan):
+        keys.append(",".join(re.sub(r"#\d+L?", "", c).strip() for c in cols.split(",")))
+    return keys
+
+
+def test_fact_rollups_reuse_the_order_partitioning(spark, sf001, static_plans):
+    names = sorted(shuffle_keys(plan_of(jobs.fact_order_items(spark, sf001))))
+    # Customer join (both sides), item join (both sides), payments (two levels), reviews; the two
+    # rollup joins add no exchange of their own.
+    assert names == ["customer_id", "customer_id", "order_id", "order_id", "order_id", "order_id", "order_id,payment_type"]
+
+
+@pytest.mark.parametrize("name", ["seller_sales", "sales_by_state", "top_category_revenue", "dim_geolocation"])
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, static_plans, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    assert "partial_" in plan, f"{name} shuffles rows without a map-side combine"
