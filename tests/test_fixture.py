@@ -153,3 +153,14 @@ def test_category_review_scores(spark, root):
     got = {r.product_category_name: (r.order_count, r.reviewed_orders, r.mean_review)
            for r in jobs.category_review_scores(spark, root).collect()}
     assert got == {"health_beauty": (3, 2, 3.75), "auto": (3, 2, 4.75), "sem_traducao": (1, 1, 1.0), None: (1, 1, 2.0)}
+
+
+def test_measures_by_delivery_class(spark, root):
+    from marketlens.plans import dashboard, star
+    from marketlens.sources.raw import RawInputs
+
+    raw = RawInputs.from_root(spark, root)
+    orders = dashboard.order_relation(star.dim_orders(raw.table("orders", with_file_order=True)))
+    out = dashboard.measures_by(star.fact_from_inputs(raw), ["delivery_timeline"], [(orders, "order_id")])
+    got = {r.delivery_timeline: (r.total_revenue, r.total_orders) for r in out.collect()}
+    assert got == {"On-Time or Early": (D("275.00"), 3), "Delayed": (D("153.00"), 2), "In Transit": (D("211.50"), 2)}
