@@ -164,3 +164,16 @@ def test_measures_by_delivery_class(spark, root):
     out = dashboard.measures_by(star.fact_from_inputs(raw), ["delivery_timeline"], [(orders, "order_id")])
     got = {r.delivery_timeline: (r.total_revenue, r.total_orders) for r in out.collect()}
     assert got == {"On-Time or Early": (D("275.00"), 3), "Delayed": (D("153.00"), 2), "In Transit": (D("211.50"), 2)}
+
+
+def test_measures_by_zip_through_the_customer_relation(spark, root):
+    from marketlens.plans import dashboard, star
+    from marketlens.sources.raw import RawInputs
+
+    raw = RawInputs.from_root(spark, root)
+    customers = dashboard.customer_relation(
+        star.dim_customers(raw.customers), star.dim_geolocation(raw.table("geolocation", with_file_order=True))
+    )
+    out = dashboard.measures_by(star.fact_from_inputs(raw), ["zip_label", "geolocation_lat"], [(customers, "customer_unique_id")])
+    got = {(r.zip_label, r.geolocation_lat): (r.total_revenue, r.total_orders) for r in out.collect()}
+    assert got == {("01037", -23.54): (D("562.00"), 5), ("20010", -22.9): (D("351.00"), 3), ("30110", None): (D("11.50"), 1)}
