@@ -106,3 +106,26 @@ def test_file_order_spans_files(spark):
     df = read_parquet(spark, folder, with_file_order=True)
     assert [r.id for r in df.orderBy(FILE_ORDER).collect()] == [r["id"] for r in expect]
     assert dict(keep_first(df, ["k"], FILE_ORDER, ["k", "id"]).collect()) == first
+
+
+def test_load_rejects_job_quarantines_and_loads_clean_rows(spark):
+    import copy
+
+    from marketlens import jobs
+
+    from .fixture import ROWS, write_dataset
+
+    rows = copy.deepcopy(ROWS)
+    # Made-up bad timestamp texts for the test: an impossible date and a day-first layout.
+    rows["orders"][0]["order_approved_at"] = "2018-02-30 10:00:00"
+    rows["reviews"][2]["review_answer_timestamp"] = "01/03/2018 10:00"
+    root = write_dataset(spark, tempfile.mkdtemp(prefix="rejects-") + "/data", rows)
+    rejects = jobs.load_rejects(spark, root).collect()
+    assert sorted((r.table_name, r.record_id, r.colname, r.raw_field_value) for r in rejects) == [
+        ("raw_orders", "o1", "order_approved_at", "2018-02-30 10:00:00"),
+        ("raw_reviews", "r3", "review_answer_timestamp", "01/03/2018 10:00"),
+    ]
+    assert len({r.starttime for r in rejects}) == 1
+    clean = jobs.store_for(spark, root).read("clean/raw_orders")
+    (o1,) = clean.where("order_id = 'o1'").collect()
+    assert o1.order_approved_at is None and str(o1.order_purchase_timestamp) == "2018-01-01 10:00:00"
