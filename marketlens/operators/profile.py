@@ -87,18 +87,27 @@ def describe_text(df: DataFrame) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Per numeric column: count, mean, sample deviation, min, exact quartiles, max."""
+def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
+    """Per numeric column: count, mean, sample deviation, min, quartiles, max.
+
+    Exact quartiles interpolate like ``describe`` and keep one count per
+    distinct value of a column while merging, which suits measures with a
+    bounded number of distinct values (prices, scores). ``exact=False``
+    uses ``percentile_approx`` sketches of fixed size instead, for columns
+    whose distinct values grow with the data.
+    """
     cols = cols or [f.name for f in df.schema.fields if f.dataType.typeName() in (
         "byte", "short", "integer", "long", "float", "double", "decimal")]
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("_kv")
     ).select("_kv.*")
+    probs = [0.25, 0.5, 0.75]
+    quartiles = (
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])) if exact else F.percentile_approx("v", probs, 10_000)
+    )
     return long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("v").alias("max"),
+        F.min("v").alias("min"), quartiles.alias("_q"), F.max("v").alias("max"),
     ).select(
         "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",

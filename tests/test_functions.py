@@ -126,3 +126,13 @@ def test_single_value_label(spark):
     )
     got = dict(df.groupBy("g").agg(single_value("v")).collect())
     assert got == {"a": "x", "b": "*", "c": None, "d": "z"}
+
+
+def test_describe_numeric_exact_and_sketched(spark):
+    from marketlens.operators.profile import describe_numeric
+
+    df = spark.createDataFrame([(float(i),) for i in range(1, 101)] + [(None,)], "x double")
+    (exact,) = describe_numeric(df, ["x"]).collect()
+    assert (exact["count"], exact.min, exact.p25, exact.p50, exact.p75, exact.max) == (100, 1.0, 25.75, 50.5, 75.25, 100.0)
+    (approx,) = describe_numeric(df, ["x"], exact=False).collect()
+    assert (approx.p25, approx.p50, approx.p75) == (25.0, 50.0, 75.0)
