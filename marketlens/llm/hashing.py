@@ -37,18 +37,16 @@ def _power(kind: str, factor: int, count: int) -> np.ndarray:
     return table[:count]
 
 
-def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of a text, and where its words start and end."""
-    raw = np.frombuffer(data, dtype=np.uint8)
-    inside = np.zeros(len(raw) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[raw]
-    change = np.diff(inside)
-    return raw, np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values start and end."""
+    edges = np.zeros(len(inside) + 2, dtype=np.int8)
+    edges[1:-1] = inside
+    change = np.diff(edges)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One hash for each word of a UTF-8 text, in order."""
-    raw, starts, ends = word_spans(data)
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span of bytes, the same wherever the span stands."""
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     running = np.zeros(len(raw) + 1, dtype=np.uint64)
@@ -56,6 +54,12 @@ def word_hashes(data: bytes) -> np.ndarray:
     return mix((running[ends] - running[starts]) * _power("down", _INVERSE, len(raw))[starts])
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """One hash for each word of a UTF-8 text, in order."""
+    raw = np.frombuffer(data, dtype=np.uint8)
+    return span_hashes(raw, *spans(~_SPACE[raw]))
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of `size` words; a shorter text is one window."""
     if not len(words):
