@@ -34,19 +34,34 @@ def key_bitmap(keys: DataFrame, hashed) -> DataFrame:
     )
 
 
-def maybe_among(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose value may be among the keys; none that is there gets lost.
-
-    The broadcast side is a bitmap of at most 4 MB, so wide rows that cannot
-    match never reach the shuffle of the exact join that follows.
-    """
+def _flagged(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Add _maybe: whether the row's value may be among the keys. Only a bitmap of at most 4 MB is broadcast."""
     bitmap = key_bitmap(keys, F.xxhash64(F.col(key).cast("long")))
     slot = F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - BITMAP_BITS)
+    hit = F.expr("coalesce((shiftrightunsigned(_bits, cast(_slot & 63 as int)) & 1) = 1, false)")
     return (
         df.withColumn("_slot", slot)
-        .join(F.broadcast(bitmap), F.shiftright("_slot", 6) == F.col("word"))
-        .where(F.expr("(shiftrightunsigned(bits, cast(_slot & 63 as int)) & 1) = 1"))
-        .select(*df.columns)
+        .join(F.broadcast(bitmap.toDF("_word", "_bits")), F.shiftright("_slot", 6) == F.col("_word"), "left")
+        .select(*df.columns, hit.alias("_maybe"))
+    )
+
+
+def maybe_among(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose value may be among the keys; none that is there gets lost.
+
+    Wide rows that cannot match never reach the shuffle of the exact join that follows.
+    """
+    return _flagged(df, column, keys, key).where("_maybe").drop("_maybe")
+
+
+def without(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose value is not among the keys (a column of the same name); nulls stay.
+
+    Only rows that may match are shuffled.
+    """
+    flagged = _flagged(df, column, keys, column)
+    return flagged.where("not _maybe").drop("_maybe").union(
+        flagged.where("_maybe").drop("_maybe").join(keys.select(column), column, "left_anti").select(*df.columns)
     )
 
 

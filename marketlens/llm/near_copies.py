@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import components, maybe_among, stored
+from marketlens.llm.frames import components, maybe_among, stored, without
 from marketlens.llm.hashing import mix, shingle_set
 
 SIGNATURE = 128
@@ -219,6 +219,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
+def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies: the rows of ``docs`` with the group's smallest doc_id.
+
+    Of repeated rows of one doc_id one stays. Documents without words are copies of nothing.
+    """
+    found = stored(near_copies(docs, size, percent))
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = found.where("not kept").select("doc_id")
+    whole = without(docs, "doc_id", dropped.union(repeated))
+    again = maybe_among(docs, "doc_id", repeated, "doc_id").join(repeated, "doc_id", "left_semi")
+    return whole.union(without(again, "doc_id", dropped).dropDuplicates(["doc_id"]).select(*docs.columns))
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents, by four-word shingles."""
     return near_copies(spark.read.parquet(f"{folder}/documents.parquet"), size=4)

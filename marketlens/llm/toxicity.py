@@ -208,6 +208,18 @@ def toxicity(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores under TOXIC_AT."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ClauseScorer(lexicon)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(text.as_py()) < TOXIC_AT for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """The third of documents that no model is fitted on, chosen by a checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
