@@ -133,11 +133,11 @@ def redact(docs: DataFrame) -> DataFrame:
         out = F.when(x["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, mark))
         return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
 
-    clean = F.aggregate("spans", begin, step, lambda s: F.concat(s["out"], F.substr(F.col("text"), s["at"] + 1)))
+    clean = F.aggregate("_spans", begin, step, lambda s: F.concat(s["out"], F.substr(F.col("text"), s["at"] + 1)))
     suspect = F.coalesce(F.col("text").rlike(SUSPECT), F.lit(False))
     columns = [c for c in docs.columns if c not in ("owner", "repository")]
-    marked = docs.where(suspect).join(_by_document(scan(docs)), "doc_id", "left")
-    marked = marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean))
+    marked = docs.where(suspect).join(_by_document(scan(docs)).toDF("doc_id", "_spans"), "doc_id", "left")
+    marked = marked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
     return docs.where(~suspect).select(*columns).union(marked.select(*columns))
 
 
