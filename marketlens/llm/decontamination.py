@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import BITMAP_BITS, key_bitmap
+from marketlens.llm.frames import BITMAP_BITS, key_bitmap, stored
 from marketlens.llm.hashing import span_hashes, spans, window_hashes
 
 #: Words of a template window; shorter items are one window, those under LEAST words aren't searched for.
@@ -133,7 +133,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for row in key_bitmap(items, F.col("hash")).collect():  # at most 2 ** 18 rows, whatever the benchmark's size
         bitmap[row.word] = row.bits & 0xFFFFFFFFFFFFFFFF
     found = windows(docs, "doc_id", list(range(LEAST, WINDOW + 1)), bitmap)
-    shared = found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("new")).join(items, "hash")
+    shared = stored(found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("new")).join(items, "hash"))
     covered = shared.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("found"))
     swaps = shared.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("swap"))
     kept = swaps.groupBy("doc_id", "item_id").agg(
