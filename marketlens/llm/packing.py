@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketlens.llm.frames import stored
+
 #: Tokens of the longest sequence, tokens of a batch with its padding, and number of buckets.
 WINDOW = 2048
 BUDGET = 65_536
@@ -68,8 +70,7 @@ def pack(
     if budget < window:
         raise ValueError(f"a batch of {budget} tokens can't hold a sequence of {window}")
     parts = (
-        sequences.where("n_tokens > 0")
-        .select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"))
+        stored(sequences.where("n_tokens > 0").select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens")))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_tokens") - 1) / window).cast("int"))))
         .withColumn("start", F.col("part").cast("long") * window)
         .withColumn("length", F.least(F.lit(window), F.col("n_tokens") - F.col("start")).cast("int"))
