@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Delivery class labels shared by both lateness rules.
 DELAYED = "Delayed"
 ON_TIME = "On-Time or Early"
@@ -32,9 +32,10 @@ def recency_days(as_of: Column | str, ts: Column | str) -> Column:
 
 def delay_days(delivered: Column | str, estimated: Column | str) -> Column:
     """Delivered minus estimated, floored to whole days (+12 h is 0, -12 h is -1)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(estimated), _col(delivered))
-    day = F.lit(MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, day)) / day).cast("bigint")
+    d, e = _col(delivered), _col(estimated)
+    # Dates and intervals ignore the session's time zone, unlike a difference in microseconds.
+    days = F.datediff(F.to_date(d), F.to_date(e))
+    return (days - F.when(e + F.make_dt_interval(days=days) > d, 1).otherwise(0)).cast("bigint")
 
 
 def delivery_timeliness(delay: Column | str) -> Column:
@@ -64,11 +65,11 @@ def money_label(amount: Column | str, scale: int = 1, suffix: str = "") -> Colum
     """Dollar label: amount / scale rounded half up to cents with separators.
 
     ``money_label(x, 1_000_000, 'M')`` turns 15,843,210.50 into ``'$15.84M'``.
-    Negative amounts show in parentheses without sign; NULL stays NULL.
+    ``scale`` is a power of ten. Negative amounts show in parentheses without sign; NULL stays NULL.
     """
-    a = _col(amount)
-    scaled = a / F.lit(scale) if scale != 1 else a
-    rounded = F.round(scaled, 2)
+    # Rounded once, before the division, whose own rounding could carry a digit up.
+    rounded = F.round(_col(amount), 2 - round(log10(scale)))
+    rounded = F.round(rounded / F.lit(scale), 2) if scale != 1 else rounded
     body = F.concat(F.lit("$"), F.format_number(F.abs(rounded), 2), F.lit(suffix))
     return F.when(rounded < 0, F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)
 

@@ -118,6 +118,11 @@ def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_kpis(_fact(_raw(spark, root)))
 
 
+def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and average order value per month, with the change from the month before."""
+    return reports.monthly_sales_trend(_fact(_raw(spark, root)))
+
+
 def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Top ten buyer states by revenue, every address of a buyer counting."""
     raw = _raw(spark, root)
@@ -287,6 +292,14 @@ def dashboard_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.dashboard_revenue_by_state(_fact(raw), star.dim_customers(raw.customers))
 
 
+def filtered_dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's measures per buyer state for its default segments and delivery classes."""
+    raw = _raw(spark, root)
+    return dashboard.filtered_dashboard_measures(
+        _fact(raw), star.dim_customers(raw.customers), _dim_orders(raw), customer_rfm(spark, root)
+    )
+
+
 def seller_sales(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders, items and average order value per seller."""
     return dashboard.seller_sales(_fact(_raw(spark, root)))
@@ -393,14 +406,9 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store fact and orders clustered by order, and the RFM table by buyer."""
-    raw = _raw(spark, root).check()
-    store = _ensure_star(spark, root)
-    rows = []
-    for table, df in (("fact_order_items", _fact(raw)), ("dim_orders", _dim_orders(raw))):
-        o = warehouse.store_table(store, table, df)
-        rows.append((table, warehouse.CLUSTERING[table][0], o.row_count))
-    o = warehouse.refresh_rfm(store)
-    rows.append((warehouse.RFM_TABLE, warehouse.CLUSTERING[warehouse.RFM_TABLE][0], o.row_count))
+    store = _ensure_star(spark, root)  # stores each table once, clustered
+    tables = ("fact_order_items", "dim_orders", warehouse.RFM_TABLE)
+    rows = [(t, warehouse.CLUSTERING[t][0], store.current(t).row_count) for t in tables]
     return spark.createDataFrame(rows, "table_name string, cluster_column string, row_count bigint")
 
 

@@ -11,7 +11,7 @@ NULLs on its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,39 @@ def order_relation(dim_orders: DataFrame) -> DataFrame:
     )
 
 
+#: Measures of the dashboard, in display order.
+MEASURES = ("total_revenue", "total_orders", "average_order_value")
+
+
 def measures_by(
     fact: DataFrame,
     dims: Sequence[str],
     relations: Sequence[tuple[DataFrame, str]] = (),
+    measures: Sequence[str] = MEASURES,
+    members: Mapping[str, Sequence[str] | None] | None = None,
 ) -> DataFrame:
     """Revenue, distinct orders and average order value by any related dimensions.
 
     ``relations`` lists (table, join key) pairs, such as the buyer addresses
     keyed by ``customer_unique_id`` or the orders keyed by ``order_id``. A
     dimension is taken from the fact when the fact has it, otherwise from the
-    first relation that has it.
+    first relation that has it; fact rows without a related row count under NULL.
+
+    ``members`` filters by listed values of any column of the fact or a
+    relation; None lists all. A fact row counts if some related row has a listed
+    value, and a filter never multiplies rows. A filtered dimension shows only
+    its listed values. ``measures`` picks the result's measures.
     """
     dims = list(dims)
+    filters = {c: list(values) for c, values in (members or {}).items() if values is not None}
+    for column, values in filters.items():
+        if column in fact.columns:
+            fact = fact.where(F.col(column).isin(values))
+            continue
+        table, key = next(((t, k) for t, k in relations if column in t.columns), (None, None))
+        if table is None:
+            raise ValueError(f"no related table has the filter column {column!r}")
+        fact = fact.join(table.where(F.col(column).isin(values)).select(key).distinct(), key, "left_semi")
     fact_dims = [d for d in dims if d in fact.columns]
     used: list[tuple[DataFrame, str, list[str]]] = []
     taken = set(fact_dims)
@@ -79,7 +99,10 @@ def measures_by(
     grain = list(dict.fromkeys([*keys, *fact_dims]))
     base = fact.groupBy(*grain).agg(F.sum("price").alias("_p"), F.sum("freight_value").alias("_f"))
     for table, key, mine in used:
-        base = base.join(table.select(key, *mine).distinct(), key)
+        listed = table.select(key, *mine).distinct()
+        for column in filters.keys() & set(mine):
+            listed = listed.where(F.col(column).isin(filters[column]))
+        base = base.join(listed, key, "inner" if filters.keys() & set(mine) else "left")
     out = base.groupBy(*dims).agg(
         F.sum("_p").alias("_p"), F.sum("_f").alias("_f"), F.count_distinct("order_id").alias("total_orders")
     )
@@ -87,7 +110,7 @@ def measures_by(
     return out.select(
         *dims, rev.alias("total_revenue"), F.col("total_orders").cast("bigint"),
         _aov(rev, F.col("total_orders")).alias("average_order_value"),
-    )
+    ).select(*dims, *measures)
 
 
 def dashboard_revenue_by_state(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -95,6 +118,25 @@ def dashboard_revenue_by_state(fact: DataFrame, dim_customers: DataFrame) -> Dat
     return measures_by(fact, ["customer_state"], [(dim_customers, PERSON)])
 
 
+def filtered_dashboard_measures(
+    fact: DataFrame,
+    dim_customers: DataFrame,
+    dim_orders: DataFrame,
+    customer_rfm: DataFrame,
+    segments: Sequence[str] | None = ("114", "555"),
+    timelines: Sequence[str] | None = ("Delayed", "On-Time or Early"),
+    states: Sequence[str] | None = None,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """The dashboard's measures per buyer state under its three filters; None lists all members.
+
+    Segments come from the whole fact, before any filter.
+    """
+    relations = [(dim_customers, PERSON), (order_relation(dim_orders), "order_id"), (customer_rfm, PERSON)]
+    members = {"rfm_segment": segments, "delivery_timeline": timelines, "customer_state": states}
+    return measures_by(fact, ["customer_state"], relations, measures, members)
+
+
 def seller_sales(fact: DataFrame) -> DataFrame:
     """Revenue, distinct orders, items and average order value per seller.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_revenue
 from marketlens.operators.aggregates import value_counts
 from marketlens.operators.ranking import top_k
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.plans.expected_sql import ordered, ts, with_fact
-from marketlens.plans.star import broadcast_if_small
 
 KPI_LABEL = "KPIs"
 STATE_LABEL = "Sales by State"
@@ -34,6 +34,43 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales_trend(fact: DataFrame) -> DataFrame:
+    """Revenue, orders and average order value per purchase month, and their change from the month before.
+
+    Every month from the first to the last purchase has a row, those without
+    sales included. Items without a purchase time have a row of their own, with
+    NULL month and no changes. A row with NULL price or freight adds no revenue.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month")
+    # One row a month, stored, since the months before and the calendar read it again.
+    sold = fact.groupBy(month.alias("purchase_month")).agg(
+        F.sum(line_revenue()).alias("_revenue"), F.count_distinct("order_id").alias("_orders")
+    ).checkpoint(eager=True)
+    span = sold.agg(F.min("purchase_month").alias("first"), F.max("purchase_month").alias("last"))
+    calendar = span.where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("purchase_month")
+    ).union(sold.where("purchase_month is null").select("purchase_month"))
+    matches = calendar["purchase_month"].eqNullSafe(sold["purchase_month"])
+    months = calendar.join(sold, matches, "left").select(
+        calendar["purchase_month"],
+        F.coalesce("_revenue", F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
+        F.coalesce("_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+    ).withColumn("average_order_value", F.try_divide(F.col("total_revenue").cast("double"), F.col("total_orders").cast("double")))
+    before = months.where("purchase_month is not null").select(
+        F.add_months("purchase_month", 1).alias("purchase_month"),
+        *(F.col(c).alias(f"_{c}") for c in ("total_revenue", "total_orders", "average_order_value")),
+    )
+    change = (F.col("total_revenue") - F.col("_total_revenue")).cast("decimal(38,2)")
+    return months.join(before, "purchase_month", "left").select(
+        "purchase_month", "total_revenue", "total_orders", "average_order_value",
+        change.alias("revenue_change"),
+        (F.col("total_orders") - F.col("_total_orders")).alias("orders_change"),
+        (F.col("average_order_value") - F.col("_average_order_value")).alias("average_order_value_change"),
+        F.try_divide(change.cast("double"), F.col("_total_revenue").cast("double")).alias("revenue_growth"),
+    )
+
+
 def sales_by_state(fact: DataFrame, dim_customers: DataFrame, k: int = 10) -> DataFrame:
     """Top states by revenue, each fact row counted once per address of its buyer.
 
@@ -83,7 +120,7 @@ def top_category_revenue(items: DataFrame, products: DataFrame, translation: Dat
         F.sum("price").alias("_price")
     )
     listed = per_product.join(products.select("product_id", "product_category_name"), "product_id")
-    lookup = broadcast_if_small(translation.select("product_category_name", "product_category_name_english"))
+    lookup = translation.select("product_category_name", "product_category_name_english")
     named = listed.join(lookup, "product_category_name")
     per_cat = named.groupBy("product_category_name_english").agg(
         F.sum("_price").cast("decimal(38,2)").alias("revenue")

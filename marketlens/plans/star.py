@@ -2,8 +2,8 @@
 
 Plans are lazy DataFrames. Joins on ``order_id`` share one hash
 partitioning, so the payment and review rollups (each aggregated map-side
-first) join the items without further exchanges. Small fixed lookups are
-broadcast only after their size is checked.
+first) join the items without further exchanges. Whether a lookup is broadcast
+is the planner's choice, from its size.
 """
 
 from __future__ import annotations
@@ -23,23 +23,9 @@ from marketlens.schemas import STORED_SCHEMAS, TEXT_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.sources.raw import FILE_ORDER, RawInputs
 from marketlens.plans.expected_sql import cut as _cut, ordered as _ordered, ts as _ts, with_fact as _with_fact
 
-# Largest lookup (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; then the planner decides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _declared(df: DataFrame, table: str) -> DataFrame:
     schema = STORED_SCHEMAS[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -61,11 +47,9 @@ def dim_customers(customers: DataFrame, one_per_customer: bool = False) -> DataF
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """English category where the raw name has an exact translation, else the raw name."""
-    lookup = broadcast_if_small(
-        translation.select(
-            F.col("product_category_name").alias("_raw_name"),
-            F.col("product_category_name_english").alias("_english"),
-        )
+    lookup = translation.select(
+        F.col("product_category_name").alias("_raw_name"),
+        F.col("product_category_name_english").alias("_english"),
     )
     joined = products.join(lookup, products["product_category_name"] == lookup["_raw_name"], "left")
     return joined.withColumn(
@@ -129,8 +113,8 @@ def summarize_payments(payments: DataFrame) -> DataFrame:
     Ties of the most frequent type go to the smallest text; NULL when all
     types are NULL. Every row counts, repeated rows included. Rows are first
     counted per (order, type) with a map-side combine; per order, the type
-    with the smallest (-count, type) pair is the mode. Both levels are plain
-    hash aggregations, so a hot order collapses map-side.
+    with the smallest (-count, type) pair is the mode. Both levels
+    combine map-side, so a hot order collapses before the shuffle.
     """
     per_type = payments.where(F.col("order_id").isNotNull()).groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -142,7 +126,7 @@ def summarize_payments(payments: DataFrame) -> DataFrame:
         F.struct((-F.col("_n")).alias("neg_count"), F.col("payment_type").alias("type")),
     )
     return per_type.groupBy("order_id").agg(
-        F.coalesce(F.sum("_value"), F.lit(0).cast("decimal(20,2)")).alias("payment_value"),
+        F.coalesce(F.sum("_value"), F.lit(0)).cast("decimal(20,2)").alias("payment_value"),
         F.max("_installments").alias("payment_installments"),
         F.min(ranked)["type"].alias("payment_type"),
     )

@@ -82,18 +82,21 @@ def store_table(
     return Outcome(table, "replaced", v.row_count, v.version)
 
 
-def code_digest() -> str:
-    """Digest of this package's source, so tables built by other code are never kept."""
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha256(__version__.encode("utf-8"))
-    for src in sorted(root.rglob("*.py")):
-        digest.update(src.relative_to(root).as_posix().encode("utf-8"))
-        digest.update(src.read_bytes())
-    return digest.hexdigest()
+#: Raised whenever stored tables change for the same inputs, so that a restart never keeps tables of older code.
+TABLES_VERSION = "2"
+
+
+class LoadFailedError(RuntimeError):
+    """A load left some table as it was before; ``outcomes`` tells which."""
+
+    def __init__(self, outcomes: Sequence[Outcome]):
+        self.outcomes = list(outcomes)
+        broken = [f"{o.table} {o.action} (holds {o.row_count} rows)" for o in outcomes if o.action not in ("replaced", "kept")]
+        super().__init__("the load did not finish: " + ", ".join(broken))
 
 
 def _inputs_fingerprint(raw: RawInputs) -> str:
-    return input_fingerprint(raw.spark, [raw.manifest[n] for n in sorted(raw.manifest)], salt=code_digest())
+    return input_fingerprint(raw.spark, [raw.manifest[n] for n in sorted(raw.manifest)], salt=TABLES_VERSION)
 
 
 def load_warehouse(
@@ -107,18 +110,22 @@ def load_warehouse(
 
     A failed table keeps its previous content; the tables after it are skipped.
     """
+    def held(name: str) -> int | None:
+        current = store.current(name)
+        return current.row_count if current else None
+
     outcomes: list[Outcome] = []
     failed = False
     for name in order:
         if failed:
-            outcomes.append(Outcome(name, "skipped", None))
+            outcomes.append(Outcome(name, "skipped", held(name)))
             continue
         try:
             fp = f"{fingerprint}:{name}" if fingerprint else None
             outcomes.append(store_table(store, name, tables[name], fp, resume))
         except Exception as exc:  # a failed table must not stop the report of the others
             log.error("storing %s failed: %s", name, exc)
-            outcomes.append(Outcome(name, "failed", None, error=str(exc)))
+            outcomes.append(Outcome(name, "failed", held(name), error=str(exc)))
             failed = True
     return outcomes
 
@@ -139,16 +146,21 @@ def refresh_rfm(store: TableStore, resume: bool = False) -> Outcome:
 
 
 def run_star_schema(raw: RawInputs, store: TableStore, resume: bool = False) -> list[Outcome]:
-    """The whole load: check inputs, store six tables in order, then the RFM table."""
+    """The whole load: check inputs, store six tables in order, then the RFM table.
+
+    Raises LoadFailedError when a table can't be stored, so that nothing
+    reports on tables that an earlier load left behind.
+    """
     raw.check()
     fingerprint = _inputs_fingerprint(raw)
     outcomes = load_warehouse(store, star.build_star_schema(raw), STAR_TABLES, fingerprint, resume)
-    if all(o.action in ("replaced", "kept") for o in outcomes):
+    done = all(o.action in ("replaced", "kept") for o in outcomes)
+    if done:
         outcomes.append(refresh_rfm(store, resume))
-    else:
-        outcomes.append(Outcome(RFM_TABLE, "skipped", None))
     for o in outcomes:
         log.info("table %s: %s (%s rows)", o.table, o.action, o.row_count)
+    if not done:
+        raise LoadFailedError(outcomes)
     return outcomes
 
 

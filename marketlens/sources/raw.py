@@ -50,17 +50,13 @@ def read_parquet(
     """Scan a Parquet table, under a declared schema when given.
 
     ``with_file_order`` adds ``_file_order``, whose ascending order is the
-    stored row order, file by file. For a one-file table it is the row's
-    index in the file (a long, cheap to compare); for a table of several
-    files it is ``struct(file_path, row_index)``.
+    stored row order, file by file: ``struct(file_path, row_index)``.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     if not with_file_order:
         return df
     row = F.col("_metadata.row_index")
-    if len(df.inputFiles()) <= 1:
-        return df.withColumn(FILE_ORDER, row)
     return df.withColumn(FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row")))
 
 

@@ -151,25 +151,23 @@ class TableStore:
         df: DataFrame,
         fingerprint: str | None = None,
         partition_by: str | None = None,
-        num_partitions: int | None = None,
         sort_within: list[str] | None = None,
     ) -> StoredVersion:
         """Replace ``table`` with ``df`` and return the committed version.
 
         ``partition_by`` hash-partitions the rows on that column before the
-        write, so every file holds whole groups of it (and tables written
-        with the same column and count are co-located); ``sort_within``
+        write, so every file holds whole groups of it; ``sort_within``
         then orders each file.
         """
         version = self._next_version(table)
         path = f"{self.table_path(table)}/{version}"
         obs = Observation(f"rows_{table}_{version[-8:]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition_by is not None:
-            parts = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartition(parts, F.col(partition_by))
+        # Without a fixed number, adaptive execution sizes the partitions to the data.
+        out = df if partition_by is None else df.repartition(F.col(partition_by))
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
+        # Counted after the shuffle, where a recomputed map task can't count rows twice.
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
             out.write.mode("errorifexists").parquet(path)
             rows = int(obs.get["rows"])
