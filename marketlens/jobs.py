@@ -23,7 +23,7 @@ from marketlens.schemas import CUSTOMER_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.session import warehouse_root
 from marketlens.sources import rejects
 from marketlens.sources.raw import RawInputs, dataset_manifest, load_dataset
-from marketlens.sources.store import TableStore
+from marketlens.sources.store import TableStore, input_fingerprint
 from marketlens.streaming import kpis
 
 log = logging.getLogger(__name__)
@@ -463,13 +463,14 @@ def streaming_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline KPIs kept current while order items arrive as a stream.
 
     Streams the dataset's item table into per-batch partial results in the
-    dataset's store and returns the KPIs over everything processed. The
-    progress folder is fixed per dataset, so running the job again resumes
-    from its saved progress and only new item files are read.
+    dataset's store and returns the KPIs over everything processed. Progress
+    belongs to the item files as they are: a rerun over the same files resumes,
+    and after a file was added or replaced the job counts all of them anew.
     """
     raw = _raw(spark, root)
-    run = f"{store_for(spark, root).root}/streams/sales_kpis"
-    return kpis.run_to_completion(spark, dataset_manifest(root)["order_items"], raw.orders, raw.customers, run)
+    items = dataset_manifest(root)["order_items"]
+    run = f"{store_for(spark, root).root}/streams/sales_kpis-{input_fingerprint(spark, [items])[:16]}"
+    return kpis.run_to_completion(spark, items, raw.orders, raw.customers, run)
 
 
 def orders_exploration(spark: SparkSession, root: str) -> DataFrame:

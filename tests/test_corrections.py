@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.functions.measures import delay_days, money_label
 from marketlens.functions.timestamps import parse_timestamp
 from marketlens.plans import dashboard, reports, star, warehouse
@@ -54,6 +55,20 @@ def test_a_failed_load_keeps_tables_and_reports_their_rows(spark, tmp_path):
     assert "x failed (holds 3 rows)" in str(warehouse.LoadFailedError(outcomes))
 
 
+def test_stream_follows_replaced_items(spark, sf001, tmp_path):
+    root = str(tmp_path / "data")
+    for name in ("raw_orders", "raw_customers"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    items = spark.read.parquet(f"{sf001}/raw_order_items.parquet")
+    for part in (items.where("order_item_id = 1"), items, items.where("order_item_id > 1")):
+        part.write.mode("overwrite").parquet(f"{root}/raw_order_items.parquet")
+        spark.catalog.refreshByPath(root)
+        orders, customers = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("raw_orders", "raw_customers"))
+        sold = part.join(orders, "order_id").join(customers, "customer_id").agg(F.sum(F.expr("price + freight_value")))
+        for _ in range(2):  # a rerun counts nothing twice
+            assert jobs.streaming_sales_kpis(spark, root).first().total_revenue == sold.first()[0]
+
+
 FACT = "customer_unique_id string, order_id string, price decimal(10,2), freight_value decimal(10,2)"
 
 
