@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import profile
 from marketlens.operators.cleaning import parse_timestamps, truncate_strings
-from marketlens.plans import dashboard, delivery, reports, rfm, star, warehouse
+from marketlens.plans import dashboard, delivery, keys, regions, reports, rfm, sellers, star, warehouse
 from marketlens.schemas import CUSTOMER_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.session import warehouse_root
 from marketlens.sources import rejects
-from marketlens.sources.raw import RawInputs, dataset_manifest, load_dataset
+from marketlens.sources.raw import RawInputs, dataset_manifest, inferred_schemas, load_dataset
 from marketlens.sources.store import TableStore, input_fingerprint
 from marketlens.streaming import kpis
 
@@ -305,6 +305,25 @@ def seller_sales(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.seller_sales(_fact(_raw(spark, root)))
 
 
+def seller_dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and market share per seller by category, buyer state and delivery class."""
+    raw = _raw(spark, root)
+    return sellers.seller_dashboard_extract(
+        _fact(raw), dim_products(spark, root), star.dim_customers(raw.customers), _dim_orders(raw)
+    )
+
+
+def state_sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer state's revenue per quarter against the same quarter a year earlier."""
+    raw = _raw(spark, root)
+    return regions.state_sales_growth(_fact(raw), star.dim_customers(raw.customers))
+
+
+def state_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Map point of each buyer state: the mean point of the zips where its buyers live."""
+    return regions.state_coordinates(star.dim_customers(_raw(spark, root).customers), dim_geolocation(spark, root))
+
+
 def sales_map(spark: SparkSession, root: str) -> DataFrame:
     """Map extract: revenue per state and zip with the zip's point and city label."""
     raw = _raw(spark, root)
@@ -379,6 +398,27 @@ def star_schema_restart(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.outcomes_frame(spark, outcomes)
 
 
+def star_schema_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Whole load from a folder of nine comma-separated inputs; rows and NULLs per stored table."""
+    store = store_for(spark, root)
+    return warehouse.null_values(store, warehouse.run_star_schema(RawInputs.from_root(spark, root, "csv"), store))
+
+
+def infer_csv_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Column types that fit the content of a folder's nine comma-separated inputs."""
+    return inferred_schemas(RawInputs.from_root(spark, root, "csv"))
+
+
+def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Start the dataset's store afresh with seven empty, typed tables; their columns as stored."""
+    return warehouse.create_star_schema(store_for(spark, root))
+
+
+def declared_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break each declared key of the star schema."""
+    return keys.declared_key_audit(star.build_star_schema(_raw(spark, root)))
+
+
 def load_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store the six star-schema tables in order, stopping at the first failure."""
     raw = _raw(spark, root).check()

@@ -73,8 +73,11 @@ def mean_coordinates(
     """Average latitude and longitude per group over the points of its zips.
 
     The groups are first reduced to distinct (group, zip), so a zip shared by
-    many rows of a group contributes its points once.
+    many rows of a group contributes its points once. ``zip_count`` counts the
+    points found; a group without any keeps NULL coordinates.
     """
     zips = df.select(*by, F.col(zip_col).alias("_zip")).distinct()
-    pts = points.select(F.col(points_zip).alias("_zip"), lat, lng)
-    return zips.join(pts, "_zip").groupBy(*by).agg(F.avg(lat).alias(lat), F.avg(lng).alias(lng))
+    pts = points.select(F.col(points_zip).alias("_zip"), lat, lng, F.lit(1).alias("_found"))
+    return zips.join(pts, "_zip", "left").groupBy(*by).agg(
+        F.count("_found").alias("zip_count"), F.avg(lat).alias(lat), F.avg(lng).alias(lng)
+    )

@@ -1,7 +1,7 @@
 """RFM (recency, frequency, monetary) customer analysis.
 
 Metrics are one aggregation of the fact per person. The three quintile
-scores are exact ``NTILE(5)`` results computed with ``global_ntile``, which
+scores are exact ``NTILE(5)`` results computed with ``global_ntiles``, which
 never gathers all buyers into one task. Score 1 is best: most recent, most
 frequent, highest spending.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.measures import line_revenue, recency_days, rfm_segment
 from marketlens.operators.cleaning import keep_first
-from marketlens.operators.ranking import global_ntile, top_k
+from marketlens.operators.ranking import global_ntiles, top_k
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.raw import FILE_ORDER
 from marketlens.plans.expected_sql import ordered as _ordered, with_fact as _with_fact
@@ -57,11 +57,14 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     Recency sorts ascending with NULLs last; frequency and monetary sort
     descending with NULLs first.
     """
-    key = F.col(KEY).asc()
-    scored = global_ntile(metrics, 5, [F.col("recency").asc_nulls_last(), key], "recency_score")
-    scored = global_ntile(scored, 5, [F.col("frequency").desc_nulls_first(), key], "frequency_score")
-    scored = global_ntile(scored, 5, [F.col("monetary").desc_nulls_first(), key], "monetary_score")
-    return scored.select(KEY, "recency", "frequency", "monetary", *SCORE_COLUMNS)
+    value = "decimal(38,2)"
+    orders = {
+        # Above any recency in days, so that buyers without one come last.
+        "recency_score": F.coalesce(F.col("recency"), F.lit(2**31)).cast(value),
+        "frequency_score": (-F.col("frequency")).cast(value),
+        "monetary_score": (-F.col("monetary")).cast(value),
+    }
+    return global_ntiles(metrics, 5, KEY, orders).select(KEY, "recency", "frequency", "monetary", *SCORE_COLUMNS)
 
 
 def top_rfm_customers(scores: DataFrame, k: int = 10, best_first: bool = False) -> DataFrame:

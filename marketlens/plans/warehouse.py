@@ -253,6 +253,45 @@ def staging_round_trip(
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed_rows bigint")
 
 
+def create_empty_tables(store: TableStore, tables: Sequence[str] = (*STAR_TABLES, RFM_TABLE)) -> list[Outcome]:
+    """Give each stored table a new, empty version with its declared columns and types.
+
+    Readers then see empty typed tables; earlier versions are left in place.
+    """
+    spark = store.spark
+    return [
+        Outcome(t, "replaced", store.write(t, spark.createDataFrame([], STORED_SCHEMAS[t])).row_count)
+        for t in tables
+    ]
+
+
+def create_star_schema(store: TableStore) -> DataFrame:
+    """Start the warehouse afresh: all seven tables empty and typed, whatever the store held.
+
+    Returns the columns of the tables as the store then holds them.
+    """
+    rows = []
+    for outcome in create_empty_tables(store):
+        held = store.read(outcome.table)
+        n = held.count()
+        rows += [(outcome.table, i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(held.schema.fields)]
+    return store.spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, row_count bigint"
+    )
+
+
+def null_values(store: TableStore, outcomes: Sequence[Outcome]) -> DataFrame:
+    """(table_name, row_count, null_values) of the stored tables, NULLs counted over all columns."""
+    out = None
+    for o in outcomes:
+        held = store.read(o.table)
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in held.columns), F.lit(0)).cast("bigint")
+        part = held.agg(F.count(F.lit(1)).alias("row_count"), nulls.alias("null_values"))
+        part = part.select(F.lit(o.table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Expected results as DuckDB SQL, stating what the load jobs report, for the tests.
 
 def _counts_sql(names: Sequence[str], extra: str = "") -> str:
@@ -317,18 +356,6 @@ DASHBOARD_REFRESH_SQL = (
 )
 
 
-def create_empty_tables(store: TableStore, tables: Sequence[str] = (*STAR_TABLES, RFM_TABLE)) -> list[Outcome]:
-    """Give each stored table a new, empty version with its declared columns and types.
-
-    Readers then see empty typed tables; earlier versions are left in place.
-    """
-    spark = store.spark
-    return [
-        Outcome(t, "replaced", store.write(t, spark.createDataFrame([], STORED_SCHEMAS[t])).row_count)
-        for t in tables
-    ]
-
-
 def write_bucketed_table(
     df: DataFrame, name: str, key: str, sort_by: Sequence[str], buckets: int, mode: str = "errorifexists"
 ) -> None:

@@ -135,3 +135,19 @@ STAR_TABLES: tuple[str, ...] = (
     "dim_customers", "dim_products", "dim_sellers", "dim_geolocation", "dim_orders",
     "fact_order_items",
 )
+
+# Declared keys. No load enforces them: a person with two addresses has two rows, for example.
+PRIMARY_KEYS: dict[str, str] = {
+    "dim_customers": "customer_unique_id",
+    "dim_products": "product_id",
+    "dim_sellers": "seller_id",
+    "dim_geolocation": "geolocation_zip_code_prefix",
+    "dim_orders": "order_id",
+}
+
+# Columns of the fact that refer to a dimension's primary key.
+REFERENCES: dict[str, str] = {
+    "product_id": "dim_products",
+    "seller_id": "dim_sellers",
+    "customer_unique_id": "dim_customers",
+}

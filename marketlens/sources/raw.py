@@ -1,7 +1,8 @@
 """Reading the raw inputs of one run.
 
 A run reads nine named inputs through a manifest that maps each input name
-to a location. Locations are Parquet tables (a file or a folder of files).
+to a location. Locations are Parquet tables or comma-separated text (a file or
+a folder of files).
 When a plan needs "first row in file order", the reader adds an ordering
 column built at the scan from the file path and the row's index in its file,
 so the order survives any later shuffle.
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.text import normalize_header
 from marketlens.schemas import INPUT_NAMES, RAW_SCHEMAS
+from marketlens.sources.csv import infer_types, read_csv
 
 FILE_ORDER = "_file_order"
 
@@ -38,10 +40,10 @@ class MissingInputError(FileNotFoundError):
     """Raised when an input named in the manifest cannot be found."""
 
 
-def dataset_manifest(root: str) -> dict[str, str]:
-    """Manifest for a dataset folder holding one Parquet table per input."""
+def dataset_manifest(root: str, file_format: str = "parquet") -> dict[str, str]:
+    """Manifest for a dataset folder holding one table per input, named ``<table>.<file_format>``."""
     base = root.rstrip("/")
-    return {name: f"{base}/{DATASET_TABLES[name]}.parquet" for name in INPUT_NAMES}
+    return {name: f"{base}/{DATASET_TABLES[name]}.{file_format}" for name in INPUT_NAMES}
 
 
 def read_parquet(
@@ -77,13 +79,16 @@ class RawInputs:
     anything.
     """
 
-    def __init__(self, spark: SparkSession, manifest: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, manifest: Mapping[str, str], file_format: str = "parquet"):
+        if file_format not in ("parquet", "csv"):
+            raise ValueError(f"inputs are 'parquet' or 'csv', not {file_format!r}")
         self.spark = spark
         self.manifest = dict(manifest)
+        self.file_format = file_format
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> "RawInputs":
-        return cls(spark, dataset_manifest(root))
+    def from_root(cls, spark: SparkSession, root: str, file_format: str = "parquet") -> "RawInputs":
+        return cls(spark, dataset_manifest(root, file_format), file_format)
 
     def check(self) -> "RawInputs":
         missing = [n for n in INPUT_NAMES if n not in self.manifest]
@@ -95,6 +100,9 @@ class RawInputs:
     def table(self, name: str, with_file_order: bool = False) -> DataFrame:
         if name not in self.manifest:
             raise MissingInputError(f"input {name!r} is not in the manifest")
+        if self.file_format == "csv":
+            order = FILE_ORDER if with_file_order else None
+            return read_csv(self.spark, self.manifest[name], RAW_SCHEMAS[name], order_column=order)
         df = read_parquet(self.spark, self.manifest[name], with_file_order, RAW_SCHEMAS.get(name))
         return df.toDF(*[normalize_header(c) for c in df.columns])
 
@@ -123,6 +131,16 @@ def load_dataset(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
     return out
 
 
+def inferred_schemas(inputs: RawInputs) -> DataFrame:
+    """Column types inferred from the content of the comma-separated inputs, one row per table and column."""
+    inputs.check()
+    out = None
+    for name, path in inputs.manifest.items():
+        part = infer_types(inputs.spark, path).select(F.lit(DATASET_TABLES.get(name, name)).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Expected results as DuckDB SQL, for the manifest load over a dataset's tables, for the tests.
 LOAD_DATASET_MANIFEST_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS input_name, (SELECT count(*) FROM {table}) AS row_count"

@@ -7,16 +7,17 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import global_ntile
+from marketlens.operators.ranking import global_ntiles
 
 
 def tiles(df, n, parts):
-    out = global_ntile(df, n, [F.col("v").desc_nulls_first(), F.col("id").asc()], "t", num_partitions=parts)
-    return dict((r.id, r.t) for r in out.collect())
+    out = global_ntiles(df, n, "id", {"up": F.col("v"), "t": -F.col("v")}, num_partitions=parts).collect()
+    assert {r.id: r.up for r in out} == builtin(df, n, F.col("v").asc_nulls_first())
+    return dict((r.id, r.t) for r in out)
 
 
-def builtin(df, n):
-    w = Window.orderBy(F.col("v").desc_nulls_first(), F.col("id").asc())
+def builtin(df, n, order=None):
+    w = Window.orderBy(F.col("v").desc_nulls_first() if order is None else order, F.col("id").asc())
     return dict((r.id, r.t) for r in df.withColumn("t", F.ntile(n).over(w)).collect())
 
 

@@ -82,9 +82,10 @@ def test_mean_coordinates_counts_each_zip_once(spark):
         [(1037, -23.0, -46.0), (1037, -24.0, -47.0), (2000, -20.0, -40.0)],
         "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double",
     )
-    got = {r.state: (round(r.geolocation_lat, 6), round(r.geolocation_lng, 6))
-           for r in mean_coordinates(rows, ["state"], "zip", pts, "geolocation_zip_code_prefix").collect()}
+    found = mean_coordinates(rows, ["state"], "zip", pts, "geolocation_zip_code_prefix").collect()
+    got = {r.state: (round(r.geolocation_lat, 6), round(r.geolocation_lng, 6)) for r in found if r.zip_count}
     assert got == {"SP": (-22.333333, -44.333333)}
+    assert [tuple(r) for r in found if not r.zip_count] == [("RJ", 0, None, None)]
 
 
 def test_file_order_spans_files(spark):
