@@ -68,7 +68,14 @@ def _sets(size: int):
 
 
 def _descend(nodes: np.ndarray, rows: np.ndarray, values: np.ndarray, steps: int, fork: bool):
-    """Take some steps down from each node; rows index the signature values."""
+    """Take some steps down from each node; rows index the signature values.
+
+    From SIGNATURE steps on, the path takes every coordinate, so only equal signatures stay together.
+    """
+    if steps >= SIGNATURE:
+        for column in values[rows].T:
+            nodes = mix(nodes + column)
+        return nodes, rows
     for _ in range(steps):
         pick = mix(nodes)
         if fork:
@@ -140,7 +147,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
         pairs = small.select("node", F.col("id").alias("a")).join(other, "node").where("a < b").select("a", "b")
         pairs = pairs.union(large.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")))
         found = pairs if found is None else found.union(pairs)
-        if large.isEmpty():
+        # Long texts with few differences can have equal signatures: no path parts them, and the first links them all.
+        if steps > SIGNATURE or large.isEmpty():
             return found.distinct()
         members = (
             large.select("id", "node")
