@@ -26,7 +26,7 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 )
-_SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
+_SPANS = "array<struct<start:int,order:int,end:int,kind:string,hash:string>>"
 #: Rough test that a text may hold a candidate; every text with one passes.
 SUSPECT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
 #: Owners from which on a value counts as a widely copied example.
@@ -34,7 +34,7 @@ EXAMPLE_OWNERS = 3
 
 
 def _found(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
-    """Matches of one pattern as structs (start, order, end, kind, value), from 0, in code points.
+    """Matches of one pattern as structs (start, order, end, kind, hash of the value), from 0, in code points.
 
     Splitting by the pattern gives the text between matches, so lengths give the places.
     """
@@ -51,56 +51,54 @@ def _found(text: Column, kind: str, order: int, pattern: str, group: int, least:
         start = state["at"] + F.char_length(x["gap"])
         end = start + F.char_length(x["whole"])
         place = start.alias("start"), F.lit(order).alias("order"), end.alias("end")
-        span = F.struct(*place, F.lit(kind).alias("kind"), x["value"].alias("value"))
+        span = F.struct(*place, F.lit(kind).alias("kind"), F.sha2(x["value"], 256).alias("hash"))
         more = F.when(F.char_length(x["value"]) >= least, F.array(span)).otherwise(F.array().cast(_SPANS))
         return F.struct(end.alias("at"), F.concat(state["spans"], more).alias("spans"))
 
     return F.aggregate(rows, begin, step, lambda s: s["spans"])
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate of every whole text: doc_id, owner, repository and the span's fields.
+def with_candidates(docs: DataFrame) -> DataFrame:
+    """The rows with _spans, the candidates of their whole texts, and _row, a number of their own.
 
-    ``docs`` has doc_id, text, owner and repository.
+    Once the result is stored, later steps refer to rows by number: ids may be null, or repeated with other texts.
     """
     text = F.col("text")
     spans = F.concat(*(_found(text, kind, k, pattern, group, least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)))
-    suspects = docs.where(F.col("text").rlike(SUSPECT))
-    return suspects.select("doc_id", "owner", "repository", F.explode(spans).alias("s")).select(
-        "doc_id", "owner", "repository", "s.*"
-    )
+    return docs.withColumns({"_spans": F.when(text.rlike(SUSPECT), spans), "_row": F.monotonically_increasing_id()})
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """Classify every candidate by ownership: the columns of candidates(), owners, repositories and live.
+def classified(found: DataFrame) -> DataFrame:
+    """The spans of each row by start, told apart by ownership: _row and spans (start, order, end, kind, live).
 
-    ``live`` is true where fewer than EXAMPLE_OWNERS owners have the value.
-    Null owners and repositories count as one each. A value is counted by its
-    hash, first within each owner and repository, so that a much copied
-    example meets in no single task.
+    ``found`` has _row, _spans, owner and repository. ``live`` is true where
+    fewer than EXAMPLE_OWNERS owners have the value. Null owners count as one.
+    Owners are counted over distinct (value, owner, repository), summed where
+    the rows are, so that a much copied example meets in no single task.
     """
-    found = stored(candidates(docs).withColumn("hash", F.sha2("value", 256)).drop("value"))
-    held = found.select(
-        "hash", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce(F.col("repository").cast("string"), F.lit("")).alias("repository")
-    ).distinct()
-    spread = held.groupBy("hash", "owner").agg(F.count("*").alias("n")).groupBy("hash").agg(
-        F.count("*").alias("owners"), F.sum("n").alias("repositories")
+    spans = found.select("_row", "owner", "repository", F.explode("_spans").alias("s")).select(
+        "_row", "owner", "repository", "s.*"
     )
-    return found.join(spread, "hash").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
-
-
-def _by_document(found: DataFrame) -> DataFrame:
-    span = F.struct("start", "order", "end", "kind", "live")
-    return found.groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("spans"))
+    held = spans.select("hash", F.coalesce("owner", F.lit("")).alias("owner"), "repository").distinct()
+    spread = (
+        held.groupBy("hash", "owner")
+        .agg(F.count("*").alias("n"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
+    )
+    span = F.struct("start", "order", "end", "kind", (F.col("owners") < EXAMPLE_OWNERS).alias("live"), "repositories")
+    return spans.join(spread, "hash").groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def report(docs: DataFrame) -> DataFrame:
     """Spans of every document, one row per input row, with their counts, digest and ownership classes.
 
-    Null and empty texts have no spans. Returns doc_id, n_assign, n_access,
-    n_hex, base_sha256 and spans (kind:start:end, by start), n_live and
-    n_example.
+    ``docs`` has doc_id, text, owner and repository, any of which may be null;
+    other columns are ignored. Null and empty texts have no spans. Returns
+    doc_id, n_assign, n_access, n_hex, base_sha256 and spans (kind:start:end, by
+    start), n_live, n_example, and most_repositories that hold one of the values.
     """
+    rows = stored(with_candidates(docs.select("doc_id", "text", "owner", "repository")).drop("text"))
     spans = F.coalesce("spans", F.array())
     listed = F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
@@ -110,13 +108,14 @@ def report(docs: DataFrame) -> DataFrame:
     def of_kind(kind: str) -> Column:
         return count(lambda x: x["kind"] == kind).alias(f"n_{kind}")
 
-    return docs.select("doc_id").join(_by_document(scan(docs)), "doc_id", "left").select(
+    return rows.select("doc_id", "_row").join(classified(rows), "_row", "left").select(
         "doc_id",
         *(of_kind(kind) for kind, *_ in PATTERNS),
         F.sha2(listed, 256).alias("base_sha256"),
         listed.alias("spans"),
         count(lambda x: x["live"]).alias("n_live"),
         count(lambda x: ~x["live"]).alias("n_example"),
+        F.coalesce(F.array_max(F.col("spans.repositories")), F.lit(0)).alias("most_repositories"),
     )
 
 
@@ -124,6 +123,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """The same rows with live-looking values replaced by <secret> and copied examples by <example>.
 
     Overlapping spans give one mark. Texts without a candidate stay as they are.
+    The columns owner and repository, which only serve the counts, go.
     """
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -133,11 +133,12 @@ def redact(docs: DataFrame) -> DataFrame:
         out = F.when(x["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, mark))
         return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
 
-    clean = F.aggregate("_spans", begin, step, lambda s: F.concat(s["out"], F.substr(F.col("text"), s["at"] + 1)))
+    clean = F.aggregate("_found", begin, step, lambda s: F.concat(s["out"], F.substr(F.col("text"), s["at"] + 1)))
     suspect = F.coalesce(F.col("text").rlike(SUSPECT), F.lit(False))
     columns = [c for c in docs.columns if c not in ("owner", "repository")]
-    marked = docs.where(suspect).join(_by_document(scan(docs)).toDF("doc_id", "_spans"), "doc_id", "left")
-    marked = marked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
+    rows = stored(with_candidates(docs.where(suspect)))
+    marked = rows.join(classified(rows).toDF("_row", "_found"), "_row", "left")
+    marked = marked.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean))
     return docs.where(~suspect).select(*columns).union(marked.select(*columns))
 
 
