@@ -6,13 +6,15 @@ representative walks down a path: at each node, the node itself picks one
 coordinate of the minwise signature (now and then two, which keeps the expected
 number of common paths of a just-similar pair from shrinking), and the value
 there picks the child. Small nodes are compared exhaustively. In a large node
-each member is compared with the node's first member, and all members branch
-further. Every link is confirmed on the full shingle sets.
+each member is first compared with the most central one, which joins most groups
+at once. Members that are still in different groups are then compared with each
+other in blocks; only nodes of several blocks branch further before that.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,14 @@ SIGNATURE = 128
 TREES = 10
 #: Coordinates that a path takes before its nodes are counted.
 DEPTH = 4
-#: Members that a node may have to be compared exhaustively.
+#: Steps between later counts, and the depth from which on branching no longer parts what is left in a node.
+STEPS = 4
+DEEPEST = 16
+#: Members that a node may have to be compared exhaustively at once, and members of a block of a larger node.
 SMALL = 8
+BLOCK = 1024
+#: Signature values by which the most central member is chosen.
+SKETCH = 32
 #: Standard errors below the threshold at which an estimated similarity still gets confirmed.
 SLACK = 4
 
@@ -67,21 +75,13 @@ def _sets(size: int):
     return run
 
 
-def _descend(nodes: np.ndarray, rows: np.ndarray, values: np.ndarray, steps: int, fork: bool):
-    """Take some steps down from each node; rows index the signature values.
-
-    From SIGNATURE steps on, the path takes every coordinate, so only equal signatures stay together.
-    """
-    if steps >= SIGNATURE:
-        for column in values[rows].T:
-            nodes = mix(nodes + column)
-        return nodes, rows
+def _descend(nodes: np.ndarray, rows: np.ndarray, values: np.ndarray, steps: int):
+    """Take some steps down from each node; rows index the signature values."""
     for _ in range(steps):
         pick = mix(nodes)
-        if fork:
-            again = (pick >> np.uint64(40)) % np.uint64(4) == 0
-            nodes, rows = np.concatenate([nodes, nodes[again]]), np.concatenate([rows, rows[again]])
-            pick = np.concatenate([pick, mix(pick[again])])
+        again = (pick >> np.uint64(40)) % np.uint64(4) == 0
+        nodes, rows = np.concatenate([nodes, nodes[again]]), np.concatenate([rows, rows[again]])
+        pick = np.concatenate([pick, mix(pick[again])])
         nodes = mix(pick + values[rows, pick % np.uint64(SIGNATURE)])
     return nodes, rows
 
@@ -101,7 +101,7 @@ def _paths(steps: int, trees: int | None):
                 else:
                     at = np.repeat(mix(np.arange(1, trees + 1, dtype=np.uint64)), len(rows))
                     rows = np.tile(rows, trees)
-                nodes, rows = _descend(at, rows, values, steps, fork=trees is not None)
+                nodes, rows = _descend(at, rows, values, steps)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes.view(np.int64)), batch.column(0).take(pa.array(rows))], ["node", "id"]
                 )
@@ -133,30 +133,97 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of representatives that meet in a node of some tree."""
-    kind = classes.schema["id"].dataType.simpleString()
-    members = classes.select("id", "signature").mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}")
-    found, steps = None, DEPTH
+def _central(table: pa.Table) -> pa.Table:
+    """The member of a block whose sketch agrees most with the others'."""
+    values = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+    score = np.zeros(len(values), dtype=np.int64)
+    for column in values.T:
+        _, kind, counts = np.unique(column, return_inverse=True, return_counts=True)
+        score += counts[kind]
+    best = int(score.argmax())
+    return table.slice(best, 1).select(["node", "id"]).append_column("score", pa.array([score[best] / len(values)]))
+
+
+def _across(least: float):
+    """Arrow function from a block's members to the likely links between its groups: (a, b, share)."""
+
+    def run(table: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+        ids, groups = (table[c].to_numpy() for c in ("id", "component"))
+        # Links between groups have an end outside the largest one.
+        names, counts = np.unique(groups, return_counts=True)
+        outside = np.flatnonzero(groups != names[counts.argmax()])
+        a, b, shares = [ids[:0]], [ids[:0]], [np.empty(0)]
+        for start in range(0, len(outside), 32):
+            rows = outside[start : start + 32]
+            share = (values[rows, None] == values).mean(2)
+            left, right = np.nonzero((share >= least) & (groups[rows, None] != groups))
+            a.append(np.minimum(ids[rows[left]], ids[right]))
+            b.append(np.maximum(ids[rows[left]], ids[right]))
+            shares.append(share[left, right])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "share": np.concatenate(shares)})
+
+    return run
+
+
+def _links(signatures: DataFrame, least: float, confirm: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Confirmed links that join all groups of representatives.
+
+    ``confirm`` takes likely links and those confirmed so far, and returns the latter with all that join more groups.
+    """
+    kind = signatures.schema["id"].dataType.simpleString()
+    members, sure, depth = signatures.mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}"), None, DEPTH
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     while True:
-        members = stored(members.distinct() if found is not None else members)
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-        shared = stored(members.join(sizes, "node"))
+        members = stored(members.distinct() if sure is not None else members)
+        sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        shared = stored(members.join(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "node"))
         small, large = shared.where(F.col("n") <= SMALL), shared.where(F.col("n") > SMALL)
         other = small.select("node", F.col("id").alias("b"))
         pairs = small.select("node", F.col("id").alias("a")).join(other, "node").where("a < b").select("a", "b")
-        pairs = pairs.union(large.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")))
-        found = pairs if found is None else found.union(pairs)
-        # Long texts with few differences can have equal signatures: no path parts them, and the first links them all.
-        if steps > SIGNATURE or large.isEmpty():
-            return found.distinct()
+        sketches = signatures.select("id", F.substring("signature", 1, 4 * SKETCH).alias("sketch"))
+        central = (
+            large.join(sketches, "id")
+            .select("node", "id", "sketch", block.alias("block"))
+            .groupBy("node", "block")
+            .applyInArrow(_central, f"node long, id {kind}, score double")
+            .groupBy("node")
+            .agg(F.max_by("id", "score").alias("hub"))
+        )
+        star = large.join(central, "node").where("id <> hub").select(F.least("id", "hub"), F.greatest("id", "hub"))
+        likely = (
+            pairs.union(star)
+            .distinct()
+            .join(signatures.toDF("a", "left"), "a")
+            .join(signatures.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right")
+            .mapInArrow(_estimate, f"a {kind}, b {kind}, share double")
+            .where(F.col("share") >= least)
+        )
+        sure = confirm(stored(likely), sure)
+        # A node whose members are all in one group has nothing left to join.
+        grouped = large.join(components(sure), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        several = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        mixed = stored(grouped.join(several.select("node"), "node", "left_semi"))
+        ready = mixed if depth >= DEEPEST else mixed.where("blocks = 1")
+        across = (
+            ready.join(signatures, "id")
+            .select("node", "id", "component", "signature", block.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+            .select("node", "id", "component", "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .groupBy("node", "i", "j")
+            .applyInArrow(_across(least), f"a {kind}, b {kind}, share double")
+        )
+        sure = confirm(stored(across.distinct()), sure)
+        rest = mixed.where("blocks > 1")
+        if depth >= DEEPEST or rest.isEmpty():
+            return sure
         members = (
-            large.select("id", "node")
-            .join(classes.select("id", "signature"), "id")
+            rest.select("id", "node")
+            .join(signatures, "id")
             .select("id", "signature", "node")
-            .mapInArrow(_paths(steps, None), f"node long, id {kind}")
+            .mapInArrow(_paths(STEPS, None), f"node long, id {kind}")
         )
-        steps *= 2
+        depth += STEPS
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -184,40 +251,37 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     grouped = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
     classes = stored(grouped.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
 
-    signatures = classes.select("id", "signature")
-    pairs = _candidates(classes)
     threshold = percent / 100
     least = threshold - SLACK * (threshold * (1 - threshold) / SIGNATURE) ** 0.5
-    likely = stored(
-        pairs.join(signatures.toDF("a", "left"), "a")
-        .join(signatures.toDF("b", "right"), "b")
-        .select("a", "b", "left", "right")
-        .mapInArrow(_estimate, "a long, b long, share double")
-        .where(F.col("share") >= least)
-    )
-    ends = likely.select(F.explode(F.array("a", "b")).alias("id"))
-    texts = maybe_among(docs, "doc_id", ends, "id").dropDuplicates(["doc_id"])
 
     def confirmed(links: DataFrame) -> DataFrame:
+        links = stored(links.select("a", "b"))
+        ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+        texts = maybe_among(docs, "doc_id", ends, "id").dropDuplicates(["doc_id"])
         return stored(
-            links.select("a", "b")
-            .join(texts.toDF("a", "left"), "a")
+            links.join(texts.toDF("a", "left"), "a")
             .join(texts.toDF("b", "right"), "b")
             .select("a", "b", "left", "right")
             .mapInArrow(_confirm(size, percent), "a long, b long")
         )
 
-    # The likeliest link of each document first; of the others, only those that still join two groups matter.
-    best = stored(likely.groupBy("b").agg(F.max_by("a", "share").alias("a")))
-    sure = confirmed(best)
-    group = components(sure)
-    rest = (
-        likely.join(best, ["a", "b"], "left_anti")
-        .join(group.toDF("a", "ga"), "a", "left")
-        .join(group.toDF("b", "gb"), "b", "left")
-        .where("coalesce(ga, a) <> coalesce(gb, b)")
-    )
-    group = components(sure.union(confirmed(rest)))
+    def confirm(likely: DataFrame, sure: DataFrame | None) -> DataFrame:
+        if likely.isEmpty() and sure is not None:
+            return sure
+        # The likeliest link of each document first; of the others, only those that still join two groups matter.
+        best = stored(likely.groupBy("b").agg(F.max_by("a", "share").alias("a")))
+        found = confirmed(best)
+        sure = found if sure is None else sure.union(found)
+        group = components(sure)
+        rest = (
+            likely.join(best, ["a", "b"], "left_anti")
+            .join(group.toDF("a", "ga"), "a", "left")
+            .join(group.toDF("b", "gb"), "b", "left")
+            .where("coalesce(ga, a) <> coalesce(gb, b)")
+        )
+        return sure.union(confirmed(rest))
+
+    group = components(_links(classes.select("id", "signature"), least, confirm))
     return (
         sets.drop("signature")
         .join(classes.drop("signature"), key, "left")
