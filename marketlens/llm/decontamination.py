@@ -4,7 +4,9 @@ Texts become templates: a number, a unit after a number, and a capitalised word
 inside a sentence give a typed placeholder; every other word stays, in lower
 case. Documents and benchmark items that share template windows are joined by
 the windows' hashes. The values in their slots are then compared: a question
-with new values replaces each old value by the same new one throughout.
+with new values replaces each old value by the same new one throughout. A
+document may hold an item several times, each time with other values, so values
+are compared within each occurrence.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ def _windows(sizes: list[int] | None, bitmap: np.ndarray | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes, slots, totals = [], [], [], []
+            ids, hashes, slots, places, lengths = [], [], [], [], []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 values, forms, slot = template(text.as_py())
                 if len(values) < LEAST:
@@ -91,7 +93,6 @@ def _windows(sizes: list[int] | None, bitmap: np.ndarray | None):
                         continue
                     found = window_hashes(forms, size)
                     keep = 2 * (literal[size:] - literal[:-size]) >= size  # mostly placeholders: says nothing
-                    total = int(keep.sum())
                     if bitmap is not None:
                         at = found >> np.uint64(64 - BITMAP_BITS)
                         keep &= (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
@@ -99,15 +100,17 @@ def _windows(sizes: list[int] | None, bitmap: np.ndarray | None):
                         ids.append(id_)
                         hashes.append(int(found[k].astype(np.int64)))
                         slots.append(values[k : k + size][slot[k : k + size]].astype(np.int64).tolist())
-                        totals.append(total)
+                        places.append(int(k))
+                        lengths.append(len(values))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, batch.schema.types[0]),
                     pa.array(hashes, pa.int64()),
                     pa.array(slots, pa.list_(pa.int64())),
-                    pa.array(totals, pa.int64()),
+                    pa.array(places, pa.int64()),
+                    pa.array(lengths, pa.int64()),
                 ],
-                ["id", "hash", "slots", "total"],
+                ["id", "hash", "slots", "place", "words"],
             )
 
     return run
@@ -119,36 +122,49 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Null and empty texts match nothing; repeated rows count once.
     Returns doc_id, item_id, coverage (share of the item's distinct template
-    windows found) and consistency (1 when each slot value has one replacement).
+    windows found) and consistency (1 when each slot value has one replacement),
+    both of the occurrence that covers most.
     """
 
     def windows(df: DataFrame, key: str, sizes=None, bitmap=None) -> DataFrame:
-        schema = f"id {df.schema[key].dataType.simpleString()}, hash long, slots array<long>, total long"
+        schema = f"id {df.schema[key].dataType.simpleString()}, hash long, slots array<long>, place long, words long"
         return df.where(f"{key} is not null").select(key, "text").mapInArrow(_windows(sizes, bitmap), schema)
 
-    items = windows(benchmark, "item_id").dropDuplicates(["id", "hash"])
-    items = items.select(F.col("id").alias("item_id"), "hash", F.col("slots").alias("old"))
+    first = F.min(F.struct("place", "slots", "words")).alias("first")
+    items = windows(benchmark, "item_id").groupBy(F.col("id").alias("item_id"), "hash").agg(first)
+    items = items.select("item_id", "hash", F.col("first.slots").alias("old"), F.col("first.place").alias("at"), "first.words")
     totals = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
     for row in key_bitmap(items, F.col("hash")).collect():  # at most 2 ** 18 rows, whatever the benchmark's size
         bitmap[row.word] = row.bits & 0xFFFFFFFFFFFFFFFF
     found = windows(docs, "doc_id", list(range(LEAST, WINDOW + 1)), bitmap)
-    shared = stored(found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("new")).join(items, "hash"))
-    covered = shared.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("found"))
-    swaps = shared.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("swap"))
-    kept = swaps.groupBy("doc_id", "item_id").agg(
+    found = found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("new"), "place")
+    start = F.col("place") - F.col("at")
+    # The whole document, the exact start, and stretches of an item's length in two overlapping rows: one of these
+    # holds an occurrence with words added or left out, and none of the last three holds two occurrences.
+    occurrences = F.array(
+        F.struct(F.lit(0).alias("kind"), F.lit(0).cast("long").alias("start")),
+        F.struct(F.lit(1).alias("kind"), start.alias("start")),
+        F.struct(F.lit(2).alias("kind"), F.floor(start / F.col("words")).alias("start")),
+        F.struct(F.lit(3).alias("kind"), F.floor(start / F.col("words") + 0.5).alias("start")),
+    )
+    shared = stored(found.join(items, "hash").withColumn("occurrence", F.explode(occurrences)))
+    key = ["doc_id", "item_id", "occurrence"]
+    covered = shared.groupBy(*key).agg(F.count_distinct("hash").alias("found"))
+    swaps = shared.select(*key, F.explode(F.arrays_zip("old", "new")).alias("swap"))
+    kept = swaps.groupBy(*key).agg(
         (F.count_distinct("swap.old") / F.count_distinct("swap.old", "swap.new")).alias("consistency")
     )
     return (
         covered.join(totals, "item_id")
-        .join(kept, ["doc_id", "item_id"], "left")
-        .select(
-            "doc_id",
-            "item_id",
-            (F.col("found") / F.col("windows")).alias("coverage"),
-            F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-        )
-        .where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENCY))
+        .withColumn("coverage", F.col("found") / F.col("windows"))
+        .where(F.col("coverage") >= COVERAGE)
+        .join(kept, key, "left")
+        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+        .where(F.col("consistency") >= CONSISTENCY)
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 
