@@ -1,9 +1,10 @@
 """Main text of web pages by deducing each host's template.
 
 The tokens of a page are its elements' places in the tree and its blocks of
-text. Tokens with the same occurrence vector over a host's pages form an
-equivalence class. Classes on most pages, whose tokens nest in one another, make
-up the host's template; what stands in its slots is the pages' own content. Slots
+text. Tokens on the same pages of a host form an equivalence class. Classes on
+most pages that have slots, elements whose text differs from page to page, make
+up the host's template with the texts in them; what stands in the slots is the
+pages' own content, also where many pages are copies of one story. Slots
 that menus, adverts and the like fill are told by their elements' names.
 """
 
@@ -122,6 +123,12 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = Blocks(html)
             rows = [(_token(place), None, n) for place, n in found.places.items()]
             texts = Counter((place, text) for place, text, article in found.blocks if not article)
+            # Articles only show which elements are slots: one token for all text of an element.
+            articles: dict[str, list[str]] = {}
+            for place, text, article in found.blocks:
+                if article:
+                    articles.setdefault(place, []).append(text)
+            texts.update((place, "\0".join(("", *parts))) for place, parts in articles.items())
             rows += [(_token(*key), _token(key[0]), n) for key, n in texts.items()]
             for token, place, n in rows:
                 for column, value in zip(columns, (host, page, token, place, n), strict=True):
@@ -143,16 +150,19 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     vectors = stored(
         tokens.groupBy("host", "token", "place").agg(
-            F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")
+            F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page")).alias("vector")
         )
     )
     sizes = pages.groupBy("host").agg(F.count("*").alias("all"))
     large = vectors.join(sizes, "host").where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= SHARE * F.col("all")))
-    # A text is valid in a class if the element that it stands in is in a class of the template too.
-    elements = large.where("place is null").select("host", F.col("token").alias("place"))
-    texts = large.where("place is not null").join(elements, ["host", "place"])
-    classes = texts.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("fixed"))
+    elements = large.where("place is null").select("host", F.col("token").alias("place"), F.col("vector").alias("class"))
+    # A class is a layout if one of its elements holds texts that are not on all of its pages. Copies of one page have none.
+    held = vectors.where("place is not null").join(elements, ["host", "place"])
+    layouts = held.where("vector <> class").select("host", F.col("class").alias("vector")).distinct()
+    # A text belongs to a layout if it is on the same pages, and the element that it stands in is in the template too.
+    texts = large.where("place is not null").join(elements.drop("class"), ["host", "place"])
+    fixed = texts.join(layouts, ["host", "vector"], "left_semi")
+    return fixed.groupBy("host").agg(F.collect_set("token").alias("fixed"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
