@@ -26,9 +26,30 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 )
+#: Further kinds: private keys, tokens of known providers, JSON web tokens, and passwords in URLs.
+MORE_PATTERNS = (
+    (
+        "private_key",
+        r"-----BEGIN [A-Z0-9\x20]*PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9\x20]*PRIVATE KEY(?: BLOCK)?-----|(?:\s+[A-Za-z0-9+/=]{16,})*)",
+        0,
+        1,
+    ),
+    (
+        "provider",
+        r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
+        r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|sk-[A-Za-z0-9_-]{32,}|AIza[A-Za-z0-9_-]{35}|ASIA[A-Z0-9]{16}|npm_[A-Za-z0-9]{36}"
+        r"|pypi-[A-Za-z0-9_-]{50,}|hf_[A-Za-z0-9]{30,}|SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})",
+        0,
+        1,
+    ),
+    ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", 0, 1),
+    ("url", r"://[^\s/:@]*:([^\s/@]+)@", 1, 1),
+)
 _SPANS = "array<struct<start:int,order:int,end:int,kind:string,hash:string>>"
 #: Rough test that a text may hold a candidate; every text with one passes.
 SUSPECT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
+SUSPECT = "|".join((SUSPECT, "-----BEGIN [A-Z0-9 ]*PRIVATE KEY", *(pattern for _, pattern, *_ in MORE_PATTERNS[1:])))
 #: Owners from which on a value counts as a widely copied example.
 EXAMPLE_OWNERS = 3
 
@@ -64,7 +85,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     Once the result is stored, later steps refer to rows by number: ids may be null, or repeated with other texts.
     """
     text = F.col("text")
-    spans = F.concat(*(_found(text, kind, k, pattern, group, least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)))
+    spans = F.concat(*(_found(text, kind, k, pattern, group, least) for k, (kind, pattern, group, least) in enumerate((*PATTERNS, *MORE_PATTERNS))))
     return docs.withColumns({"_spans": F.when(text.rlike(SUSPECT), spans), "_row": F.monotonically_increasing_id()})
 
 
@@ -95,12 +116,16 @@ def report(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text, owner and repository, any of which may be null;
     other columns are ignored. Null and empty texts have no spans. Returns
-    doc_id, n_assign, n_access, n_hex, base_sha256 and spans (kind:start:end, by
-    start), n_live, n_example, and most_repositories that hold one of the values.
+    doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the spans of these
+    three kinds), spans of all kinds (kind:start:end, by start), n_live, n_example, and most_repositories that hold one of the values.
     """
     rows = stored(with_candidates(docs.select("doc_id", "text", "owner", "repository")).drop("text"))
     spans = F.coalesce("spans", F.array())
-    listed = F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter(spans, lambda x: x["order"] < len(PATTERNS))
 
     def count(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(spans, lambda x: test(x))).cast("long")
@@ -111,8 +136,8 @@ def report(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "_row").join(classified(rows), "_row", "left").select(
         "doc_id",
         *(of_kind(kind) for kind, *_ in PATTERNS),
-        F.sha2(listed, 256).alias("base_sha256"),
-        listed.alias("spans"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
         count(lambda x: x["live"]).alias("n_live"),
         count(lambda x: ~x["live"]).alias("n_example"),
         F.coalesce(F.array_max(F.col("spans.repositories")), F.lit(0)).alias("most_repositories"),
