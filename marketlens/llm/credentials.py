@@ -1,8 +1,8 @@
 """Credentials in texts, told apart by how many owners share them.
 
 Candidates are found by pattern. Their hashes are then counted over the whole
-corpus by distinct repositories and owners: a value that several owners have is
-a copied example, one that stays with its owner looks live. Everything is
+corpus by distinct repositories and owners: a value that several owners or many
+repositories have is a copied example, one that stays where it is looks live. Everything is
 DataFrame functions.
 """
 
@@ -52,6 +52,8 @@ SUSPECT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-
 SUSPECT = "|".join((SUSPECT, "-----BEGIN [A-Z0-9 ]*PRIVATE KEY", *(pattern for _, pattern, *_ in MORE_PATTERNS[1:])))
 #: Owners from which on a value counts as a widely copied example.
 EXAMPLE_OWNERS = 3
+#: Repositories from which on it counts as one even if they are all of one owner.
+EXAMPLE_REPOSITORIES = 20
 
 
 def _found(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -93,7 +95,7 @@ def classified(found: DataFrame) -> DataFrame:
     """The spans of each row by start, told apart by ownership: _row and spans (start, order, end, kind, live).
 
     ``found`` has _row, _spans, owner and repository. ``live`` is true where
-    fewer than EXAMPLE_OWNERS owners have the value. Null owners count as one.
+    fewer than EXAMPLE_OWNERS owners and EXAMPLE_REPOSITORIES repositories have the value. Null owners count as one.
     Owners are counted over distinct (value, owner, repository), summed where
     the rows are, so that a much copied example meets in no single task.
     """
@@ -107,7 +109,8 @@ def classified(found: DataFrame) -> DataFrame:
         .groupBy("hash")
         .agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     )
-    span = F.struct("start", "order", "end", "kind", (F.col("owners") < EXAMPLE_OWNERS).alias("live"), "repositories")
+    live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
+    span = F.struct("start", "order", "end", "kind", live.alias("live"), "repositories")
     return spans.join(spread, "hash").groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
