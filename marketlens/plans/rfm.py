@@ -41,7 +41,11 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
     the item-grain joins behind the fact run only once.
     """
     ensure_checkpoint_dir(fact.sparkSession)
-    per = buyer_activity(fact).checkpoint(eager=True)
+    return activity_metrics(buyer_activity(fact).checkpoint(eager=True))
+
+
+def activity_metrics(per: DataFrame) -> DataFrame:
+    """The metrics of buyers whose activity is stored; ``per`` is read twice."""
     as_of = per.agg(F.max("_latest")).scalar()
     return per.select(
         KEY,

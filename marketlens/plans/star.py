@@ -8,6 +8,8 @@ is the planner's choice, from its size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,16 +179,20 @@ def fact_from_inputs(raw: RawInputs) -> DataFrame:
     return fact_order_items(raw.orders, raw.customers, raw.order_items, raw.payments, raw.reviews)
 
 
+#: What builds each star-schema table from a run's raw inputs, in load order.
+TABLE_BUILDERS: dict[str, Callable[[RawInputs], DataFrame]] = {
+    "dim_customers": lambda raw: dim_customers(raw.customers),
+    "dim_products": lambda raw: dim_products(raw.table("products", with_file_order=True), raw.category_translation),
+    "dim_sellers": lambda raw: dim_sellers(raw.sellers),
+    "dim_geolocation": lambda raw: dim_geolocation(raw.table("geolocation", with_file_order=True)),
+    "dim_orders": lambda raw: dim_orders(raw.table("orders", with_file_order=True)),
+    "fact_order_items": fact_from_inputs,
+}
+
+
 def build_star_schema(raw: RawInputs) -> dict[str, DataFrame]:
     """The six star-schema tables of one run as lazy DataFrames, in load order."""
-    return {
-        "dim_customers": dim_customers(raw.customers),
-        "dim_products": dim_products(raw.table("products", with_file_order=True), raw.category_translation),
-        "dim_sellers": dim_sellers(raw.sellers),
-        "dim_geolocation": dim_geolocation(raw.table("geolocation", with_file_order=True)),
-        "dim_orders": dim_orders(raw.table("orders", with_file_order=True)),
-        "fact_order_items": fact_from_inputs(raw),
-    }
+    return {name: build(raw) for name, build in TABLE_BUILDERS.items()}
 
 
 def orders_without_items(orders_ordered: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -139,8 +139,7 @@ def refresh_rfm(store: TableStore, resume: bool = False) -> Outcome:
     kept = _kept(store, RFM_TABLE, fp) if resume else None
     if kept is not None:
         return kept
-    fact = store.spark.read.parquet(fact_v.path)
-    dim_c = store.spark.read.parquet(cust_v.path)
+    fact, dim_c = store.rows_of(fact_v), store.rows_of(cust_v)
     profile = rfm.customer_rfm(rfm.rfm_scores(rfm.rfm_metrics(fact)), dim_c)
     return store_table(store, RFM_TABLE, profile, fp)
 

@@ -13,6 +13,10 @@ The marker records the row count (taken with an ``Observation`` during the
 write, so no second pass is needed) and a fingerprint of what the table was
 built from, which lets a rerun skip tables already stored from the same
 inputs.
+
+A table can also be changed by key: the new version then holds only the keys
+whose rows go and the rows that replace them, and reads the version before it
+for all others. After ``MOST_CHANGES`` of these the table is written whole.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "_committed"
+#: Changes by key that a read combines at most.
+MOST_CHANGES = 16
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,16 @@ class StoredVersion:
     path: str
     row_count: int
     fingerprint: str | None
+    #: The whole version that a changed one builds on and the changes since, as (version, key column).
+    layers: tuple[tuple[str, str | None], ...] = ()
+    #: Names of the deliveries merged into the table.
+    merged: tuple[str, ...] = ()
+
+
+def matching(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` is (or with ``left_anti`` isn't) in the one column of ``keys``; NULL equals NULL."""
+    listed = keys.toDF("_key")
+    return df.join(listed, df[column].eqNullSafe(listed["_key"]), how)
 
 
 class TableStore:
@@ -98,7 +114,9 @@ class TableStore:
             path = f"{self.table_path(table)}/{name}"
             if self._exists(f"{path}/{MARKER}"):
                 meta = json.loads(self._read_text(f"{path}/{MARKER}"))
-                return StoredVersion(table, name, path, int(meta["row_count"]), meta.get("fingerprint"))
+                layers = tuple((version, key) for version, key in meta.get("layers", []))
+                merged = tuple(meta.get("merged", []))
+                return StoredVersion(table, name, path, int(meta["row_count"]), meta.get("fingerprint"), layers, merged)
         return None
 
     def tables(self, prefix: str = "") -> list[str]:
@@ -143,7 +161,19 @@ class TableStore:
         cur = self.current(table)
         if cur is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(cur.path)
+        return self.rows_of(cur)
+
+    def rows_of(self, stored: StoredVersion) -> DataFrame:
+        """The content of one version."""
+        if not stored.layers:
+            return self.spark.read.parquet(stored.path)
+        base = self.table_path(stored.table)
+        (first, _), *changes = stored.layers
+        df = self.spark.read.parquet(f"{base}/{first}")
+        for version, key in changes:
+            keys = self.spark.read.parquet(f"{base}/{version}/keys")
+            df = matching(df, key, keys, "left_anti").unionByName(self.spark.read.parquet(f"{base}/{version}/rows"))
+        return df
 
     def write(
         self,
@@ -152,6 +182,7 @@ class TableStore:
         fingerprint: str | None = None,
         partition_by: str | None = None,
         sort_within: list[str] | None = None,
+        merged: tuple[str, ...] = (),
     ) -> StoredVersion:
         """Replace ``table`` with ``df`` and return the committed version.
 
@@ -171,15 +202,52 @@ class TableStore:
         try:
             out.write.mode("errorifexists").parquet(path)
             rows = int(obs.get["rows"])
-            self._write_text(
-                f"{path}/{MARKER}",
-                json.dumps({"row_count": rows, "fingerprint": fingerprint, "version": version}),
-            )
+            self._commit(StoredVersion(table, version, path, rows, fingerprint, merged=merged))
+        except BaseException:
+            if self._exists(path):
+                self._fs.delete(self._Path(path), True)
+            raise
+        return StoredVersion(table, version, path, rows, fingerprint, merged=merged)
+
+    def _commit(self, stored: StoredVersion) -> None:
+        """Let readers see a version whose files are all written."""
+        meta = {
+            "row_count": stored.row_count, "fingerprint": stored.fingerprint, "version": stored.version,
+            "layers": stored.layers, "merged": stored.merged,
+        }
+        self._write_text(f"{stored.path}/{MARKER}", json.dumps(meta))
+
+    def change(
+        self, table: str, key: str, keys: DataFrame, rows: DataFrame, row_count: int,
+        fingerprint: str | None = None, merged: str | None = None,
+        partition_by: str | None = None, sort_within: list[str] | None = None,
+    ) -> StoredVersion:
+        """Replace the rows of ``table`` whose ``key`` is among ``keys`` by ``rows``; writes no others.
+
+        ``row_count`` is the number of rows that the table then holds, and
+        ``merged`` names the delivery that the change comes from. The last two
+        arguments are those of ``write``, for a table that is due to be written whole.
+        """
+        old = self.current(table)
+        if old is None:
+            raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
+        names = (*old.merged, merged) if merged else old.merged
+        if len(old.layers) > MOST_CHANGES:
+            whole = matching(self.rows_of(old), key, keys, "left_anti").unionByName(rows)
+            return self.write(table, whole, fingerprint, partition_by, sort_within, names)
+        version = self._next_version(table)
+        path = f"{self.table_path(table)}/{version}"
+        layers = (*(old.layers or ((old.version, None),)), (version, key))
+        new = StoredVersion(table, version, path, row_count, fingerprint, layers, names)
+        try:
+            keys.write.parquet(f"{path}/keys")
+            rows.write.parquet(f"{path}/rows")
+            self._commit(new)
         except BaseException:
             if self._exists(path):
                 self._fs.delete(self._Path(path), True)
             raise
-        return StoredVersion(table, version, path, rows, fingerprint)
+        return new
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
