@@ -30,6 +30,11 @@ def recency_days(as_of: Column | str, ts: Column | str) -> Column:
     return F.datediff(F.to_date(_col(as_of)), F.to_date(_col(ts)))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zone-less timestamp to another, whatever the session's time zone; fractions are cut off."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")
+
+
 def delay_days(delivered: Column | str, estimated: Column | str) -> Column:
     """Delivered minus estimated, floored to whole days (+12 h is 0, -12 h is -1)."""
     d, e = _col(delivered), _col(estimated)

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import profile
 from marketlens.operators.cleaning import parse_timestamps, truncate_strings
-from marketlens.plans import dashboard, delivery, keys, regions, reports, rfm, sellers, star, warehouse
+from marketlens.plans import (
+    dashboard, delivery, keys, places, regions, reports, rfm, sellers, stages, star, summaries, warehouse,
+)
 from marketlens.schemas import CUSTOMER_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.session import warehouse_root
 from marketlens.sources import rejects
@@ -273,6 +275,23 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.approx_delay_quantiles(_dim_orders(raw), raw.table("customers", with_file_order=True))
 
 
+def order_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders waiting in each stage at the end of every day, from the stored history of stages.
+
+    Stores ``order_stages``, in which ``stages.stages_at`` looks up any order at any moment.
+    """
+    store = store_for(spark, root)
+    history = stages.order_stages(_raw(spark, root).table("orders", with_file_order=True))
+    store.write("order_stages", history, partition_by="order_id", sort_within=["order_id", "started_at"])
+    return stages.order_backlog_by_day(store.read("order_stages"))
+
+
+def fulfilment_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """Exact box-plot numbers of each fulfilment stage's duration per buyer state."""
+    raw = _raw(spark, root)
+    return stages.fulfilment_stage_times(_dim_orders(raw), raw.customers)
+
+
 # Dashboard -------------------------------------------------------------------
 
 def measures_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +352,31 @@ def sales_map(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_by_matched_place(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per real place and state, spelling variants of a city taken together.
+
+    Stores ``address_places``: which place each spelled address belongs to.
+    """
+    raw, store = _raw(spark, root), store_for(spark, root)
+    store.write("address_places", places.address_places(raw.customers))
+    return places.sales_by_matched_place(_fact(raw), raw.customers, store.read("address_places"))
+
+
+def returning_buyers_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated buyers per state who return in a later quarter, from stored monthly sketches alone."""
+    raw, store = _raw(spark, root), store_for(spark, root)
+    store.write("summaries/monthly_buyers", summaries.monthly_buyers(_fact(raw), star.dim_customers(raw.customers)))
+    return summaries.returning_buyers_by_quarter(store.read("summaries/monthly_buyers"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by product category, buyer state and delivery class, with every subtotal and the total."""
+    raw = _raw(spark, root)
+    return summaries.sales_cube(
+        _fact(raw), dim_products(spark, root), star.dim_customers(raw.customers), _dim_orders(raw)
+    )
+
+
 def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
     """KPI tile labels."""
     return dashboard.kpi_labels(sales_kpis(spark, root))
