@@ -13,9 +13,12 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words as byte-level vocabularies expect them, with a letter and a digit class to fill in.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s\p{{L}}\p{{N}}{newer}]+|\s+(?!\S)|\s+"
+WORDS = r" ?{letter}+| ?{digit}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{{L}}\p{{N}}{newer}]+|\s+(?!\S)|\s+"
 #: Encoded words that a task remembers, and the length of the longest; they only save time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 64
 
 
@@ -87,6 +90,22 @@ def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -
     return [s for s in symbols if s >= 0]
 
 
+class WordMemory(dict):
+    """Token ids of words as packed integers, worked out when a word is first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = array("i", self._encode(word)).tobytes()
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class BytePairCodec:
     """Encodes and decodes with one byte-level vocabulary."""
 
@@ -121,7 +140,7 @@ class BytePairCodec:
         return cls(model["vocab"], pairs, {t["content"]: t["id"] for t in added})
 
     def _compile(self) -> None:
-        self._known: dict[str, list[int]] = {}
+        self._known = WordMemory(lambda word: merged([self.bytes[b] for b in word.encode()], self.merges))
         self._words = regex.compile(WORDS.format(letter=r"\p{L}", digit=r"\p{N}", newer=""))
         # Most texts end at the first test, of a single range.
         self._late = re.compile(f"[{self.newer[:1]}-{chr(sys.maxunicode)}]") if self.newer else None
@@ -142,28 +161,18 @@ class BytePairCodec:
         signs = WORDS.replace(r"[^\s\p{{L}}\p{{N}}{newer}]", r"(?:[^\s\p{{L}}\p{{N}}]|[{newer}])")
         return regex.findall(signs.format(newer=self.newer, **older), text)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; a special token's string in it becomes that token."""
-        ids: list[int] = []
         parts = self._marks.split(text) if self.special else [text]
-        for i, part in enumerate(parts):
-            if i % 2:
-                ids.append(self.special[part])
-                continue
-            for word in self._split(part):
-                found = self._known.get(word)
-                if found is None:
-                    found = merged([self.bytes[b] for b in word.encode()], self.merges)
-                    if len(word) <= REMEMBERED_LENGTH:
-                        if len(self._known) >= REMEMBERED_WORDS:
-                            self._known.clear()
-                        self._known[word] = found
-                ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+        packed = [
+            array("i", [self.special[part]]).tobytes() if i % 2 else b"".join(map(self._known.__getitem__, self._split(part)))
+            for i, part in enumerate(parts)
+        ]
+        return np.frombuffer(b"".join(packed), dtype=np.int32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join([self.strings[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def token_functions(spark: SparkSession, codec: BytePairCodec):
@@ -172,11 +181,14 @@ def token_functions(spark: SparkSession, codec: BytePairCodec):
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else shared.value.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        found = [None if t is None else shared.value.encode(t) for t in (x.as_py() for x in texts)]
+        return pa.array(found, pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else shared.value.decode(i) for i in ids.to_pylist()], pa.string())
+        # One row's ids at a time: as Python numbers they take many times their room.
+        rows = (x.values.to_numpy().tolist() if x.is_valid else None for x in ids)
+        return pa.array([None if row is None else shared.value.decode(row) for row in rows], pa.string())
 
     return encoded, decoded
 

@@ -34,12 +34,12 @@ def test_same_ids_and_texts_as_the_library(codec):
     library = Tokenizer.from_file(VOCABULARY)
     for text in odd_texts():
         ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text) == ids, text
+        assert codec.encode(text).tolist() == ids, text
         assert codec.decode(ids) == text == library.decode(ids, skip_special_tokens=False)
 
 
 def test_half_characters_decode_like_the_library(codec):
-    library, ids = Tokenizer.from_file(VOCABULARY), codec.encode("日本😀é")
+    library, ids = Tokenizer.from_file(VOCABULARY), codec.encode("日本😀é").tolist()
     for cut in range(len(ids)):
         assert codec.decode(ids[cut:]) == library.decode(ids[cut:], skip_special_tokens=False)
 
