@@ -31,7 +31,7 @@ MORE_PATTERNS = (
     (
         "private_key",
         r"-----BEGIN [A-Z0-9\x20]*PRIVATE KEY(?: BLOCK)?-----"
-        r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9\x20]*PRIVATE KEY(?: BLOCK)?-----|(?:\s+[A-Za-z0-9+/=]{16,})*)",
+        r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9\x20]*PRIVATE KEY(?: BLOCK)?-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
         0,
         1,
     ),
