@@ -27,8 +27,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words as byte-level vocabularies expect them, with a letter and a digit class to fill in.
 WORDS = r" ?{letter}+| ?{digit}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{{L}}\p{{N}}{newer}]+|\s+(?!\S)|\s+"
+#: The same for texts of ASCII characters alone, which the simpler pattern module splits faster.
+ASCII_WORDS = r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 #: Encoded words that a task remembers, and the length of the longest; they only save time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 REMEMBERED_LENGTH = 64
 
 
@@ -142,6 +144,7 @@ class BytePairCodec:
     def _compile(self) -> None:
         self._known = WordMemory(lambda word: merged([self.bytes[b] for b in word.encode()], self.merges))
         self._words = regex.compile(WORDS.format(letter=r"\p{L}", digit=r"\p{N}", newer=""))
+        self._ascii = re.compile(ASCII_WORDS)
         # Most texts end at the first test, of a single range.
         self._late = re.compile(f"[{self.newer[:1]}-{chr(sys.maxunicode)}]") if self.newer else None
         self._newer = re.compile(f"[{self.newer}]") if self.newer else None
@@ -155,7 +158,9 @@ class BytePairCodec:
         self._compile()
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() or not self.newer or not self._late.search(text) or not self._newer.search(text):
+        if text.isascii():
+            return self._ascii.findall(text)
+        if not self.newer or not self._late.search(text) or not self._newer.search(text):
             return self._words.findall(text)
         older = {"letter": rf"(?:(?![{self.newer}])\p{{L}})", "digit": rf"(?:(?![{self.newer}])\p{{N}})"}
         signs = WORDS.replace(r"[^\s\p{{L}}\p{{N}}{newer}]", r"(?:[^\s\p{{L}}\p{{N}}]|[{newer}])")
