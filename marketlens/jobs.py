@@ -377,6 +377,17 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_map_zoom(spark: SparkSession, root: str) -> DataFrame:
+    """The sales map rolled up to map cells of every zoom."""
+    return dashboard.sales_map_zoom(sales_map(spark, root))
+
+
+def late_shipment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, items handed to the carrier after their shipping limit."""
+    raw = _raw(spark, root)
+    return sellers.late_shipment_audit(raw.order_items, raw.table("orders", with_file_order=True))
+
+
 def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
     """KPI tile labels."""
     return dashboard.kpi_labels(sales_kpis(spark, root))

@@ -186,6 +186,31 @@ def sales_map(fact: DataFrame, dim_customers: DataFrame, dim_geolocation: DataFr
     )
 
 
+def sales_map_zoom(sales: DataFrame, deepest: int = 12) -> DataFrame:
+    """The rows of ``sales_map`` rolled up to map cells, from the whole world at zoom 0 to ``deepest``.
+
+    Each zoom halves cells in both directions. A point on a border belongs to the cell north or
+    east of it. Rows without a valid point share a row without cell per zoom. A zip has one
+    point, so it lies in one of the finest cells, and all larger cells add up those.
+    """
+    cells = 1 << deepest
+
+    def cell(coordinate: str, half: int):
+        place = F.floor((F.col(coordinate) + half) * cells / (2 * half))
+        return F.when(F.col(coordinate).between(-half, half), F.least(place, F.lit(cells - 1)))
+
+    row, column = cell("geolocation_lat", 90), cell("geolocation_lng", 180)
+    placed = sales.withColumns({"_row": F.when(column.isNotNull(), row), "_column": F.when(row.isNotNull(), column)})
+    finest = placed.groupBy("_row", "_column").agg(
+        F.count_distinct("customer_zip_code_prefix").alias("_zips"), F.sum("total_revenue").alias("_revenue")
+    )
+    zooms = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    up = f"shiftright({{}}, {deepest} - zoom)"
+    return zooms.groupBy(
+        "zoom", F.expr(up.format("_row")).alias("cell_row"), F.expr(up.format("_column")).alias("cell_column")
+    ).agg(F.sum("_zips").alias("zip_count"), F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"))
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display labels of the three KPI tiles ('$15.84M', '98,666', '$160.58')."""
     return kpis.select(
@@ -282,6 +307,17 @@ SELECT sum(price + freight_value)::DECIMAL(38,2) AS r, count(DISTINCT order_id)
        sum(price + freight_value)::DOUBLE / nullif(count(DISTINCT order_id), 0) AS a FROM fact
 """
 
+SALES_MAP_ZOOM_SQL = f"""
+WITH placed AS (
+  SELECT *, geolocation_lat BETWEEN -90 AND 90 AND geolocation_lng BETWEEN -180 AND 180 AS known FROM ({SALES_MAP_SQL})
+)
+SELECT z::INT AS zoom,
+       CASE WHEN known THEN least(floor((geolocation_lat + 90) * 2 ** z / 180), 2 ** z - 1)::BIGINT END AS cell_row,
+       CASE WHEN known THEN least(floor((geolocation_lng + 180) * 2 ** z / 360), 2 ** z - 1)::BIGINT END AS cell_column,
+       count(DISTINCT customer_zip_code_prefix) AS zip_count, coalesce(sum(total_revenue), 0)::DECIMAL(38,2) AS total_revenue
+FROM placed, range(13) AS r(z) GROUP BY 1, 2, 3
+"""
+
 KPI_LABELS_SQL = with_fact(f"""
 , k AS ({_KPI}), rr AS (SELECT round(r / 1000000, 2) AS rm, n, round(a, 2) AS ar FROM k)
 SELECT CASE WHEN rm IS NULL THEN NULL WHEN rm < 0 THEN '($' || format('{{:,.2f}}', abs(rm)) || 'M)'

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.measures import delivery_timeline
+from marketlens.functions.measures import delivery_timeline, seconds_between
+from marketlens.operators.cleaning import keep_first, parse_timestamps
 from marketlens.plans.delivery import DELIVERY_DELAY_DAYS_SQL
-from marketlens.plans.expected_sql import with_fact
+from marketlens.plans.expected_sql import ordered, ts, with_fact
 from marketlens.plans.star import DIM_PRODUCTS_SQL
 from marketlens.session import ensure_checkpoint_dir
+from marketlens.sources.raw import FILE_ORDER
 
 PERSON = "customer_unique_id"
 
@@ -60,7 +62,45 @@ def seller_dashboard_extract(
     )
 
 
-# Expected result as DuckDB SQL, for the tests.
+def late_shipment_audit(items: DataFrame, orders_ordered: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier after their shipping limit, and by how many days on average.
+
+    Copies of an item count once. The order's first row in file order tells when it was handed over; items
+    without both times are neither shipped nor late.
+    """
+    handed = parse_timestamps(
+        keep_first(orders_ordered, ["order_id"], FILE_ORDER, ["order_id", "order_delivered_carrier_date"]),
+        ["order_delivered_carrier_date"],
+    )
+    own = parse_timestamps(items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date").distinct(), ["shipping_limit_date"])
+    timed = own.join(handed, "order_id", "left").withColumn(
+        "_past", seconds_between("shipping_limit_date", "order_delivered_carrier_date")
+    )
+    late = F.col("_past") > 0
+    return timed.groupBy("seller_id").agg(
+        F.count("*").alias("item_count"), F.count("_past").alias("shipped_items"), F.count_if(late).alias("late_items"),
+        F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders"),
+        F.try_divide(F.count_if(late).cast("double"), F.count("_past")).alias("late_share"),
+        F.avg(F.when(late, F.col("_past") / 86400)).alias("mean_days_late"),
+    )
+
+
+# Expected results as DuckDB SQL, for the tests.
+
+LATE_SHIPMENT_AUDIT_SQL = f"""
+WITH handed AS (
+  SELECT order_id, {ts('order_delivered_carrier_date')} AS t
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY rn) AS k FROM {ordered('raw_orders')}) WHERE k = 1
+), items AS (
+  SELECT i.order_id, i.order_item_id, any_value(seller_id) AS seller_id,
+         date_diff('second', any_value({ts('shipping_limit_date')}), any_value(t)) AS past
+  FROM raw_order_items i LEFT JOIN handed USING (order_id) GROUP BY i.order_id, i.order_item_id
+)
+SELECT seller_id, count(*) AS item_count, count(past) AS shipped_items, count(*) FILTER (past > 0) AS late_items,
+       count(DISTINCT order_id) FILTER (past > 0) AS late_orders,
+       count(*) FILTER (past > 0) / nullif(count(past), 0)::DOUBLE AS late_share, avg(past / 86400.0) FILTER (past > 0) AS mean_days_late
+FROM items GROUP BY seller_id
+"""
 
 SELLER_DASHBOARD_EXTRACT_SQL = with_fact(f"""
 , products AS ({DIM_PRODUCTS_SQL}), classes AS ({DELIVERY_DELAY_DAYS_SQL}),
