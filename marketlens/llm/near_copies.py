@@ -7,8 +7,9 @@ coordinate of the minwise signature (now and then two, which keeps the expected
 number of common paths of a just-similar pair from shrinking), and the value
 there picks the child. Small nodes are compared exhaustively. In a large node
 each member is first compared with the most central one, which joins most groups
-at once. Members that are still in different groups are then compared with each
-other in blocks; only nodes of several blocks branch further before that.
+at once. Members still outside the node's largest group are then compared with
+all others, block by block; a node with very many of them branches further before
+that. Such a comparison returns only links that join groups, never all pairs.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -37,6 +38,8 @@ SMALL = 8
 BLOCK = 1024
 #: Signature values by which the most central member is chosen.
 SKETCH = 32
+#: Shingles on each side of a full comparison in one task (32 MB of hashes).
+MOST_SHINGLES = 1 << 22
 #: Standard errors below the threshold at which an estimated similarity still gets confirmed.
 SLACK = 4
 
@@ -112,10 +115,10 @@ def _paths(steps: int, trees: int | None):
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (
-            np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, SIGNATURE) for k in (2, 3)
+            np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, SIGNATURE) for k in (3, 4)
         )
         share = (left == right).mean(1)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)], ["a", "b", "share"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(share)], ["a", "b", "small", "share"])
 
 
 def _confirm(size: int, percent: int):
@@ -144,82 +147,155 @@ def _central(table: pa.Table) -> pa.Table:
     return table.slice(best, 1).select(["node", "id"]).append_column("score", pa.array([score[best] / len(values)]))
 
 
-def _across(least: float):
-    """Arrow function from a block's members to the likely links between its groups: (a, b, share)."""
+def _lots(least: float):
+    """Arrow function from a block's members to those with a likely link to another group: (lot, id, component, asks).
+
+    A lot is what one task later compares in full. It holds at most about 2 * MOST_SHINGLES, or two texts.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
-        ids, groups = (table[c].to_numpy() for c in ("id", "component"))
-        # Links between groups have an end outside the largest one.
-        names, counts = np.unique(groups, return_counts=True)
-        outside = np.flatnonzero(groups != names[counts.argmax()])
-        a, b, shares = [ids[:0]], [ids[:0]], [np.empty(0)]
-        for start in range(0, len(outside), 32):
-            rows = outside[start : start + 32]
-            share = (values[rows, None] == values).mean(2)
-            left, right = np.nonzero((share >= least) & (groups[rows, None] != groups))
-            a.append(np.minimum(ids[rows[left]], ids[right]))
-            b.append(np.maximum(ids[rows[left]], ids[right]))
-            shares.append(share[left, right])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "share": np.concatenate(shares)})
+        ids, groups, weights, asks = (table[c].to_numpy() for c in ("id", "component", "n_shingles", "asks"))
+        rows, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        left, right = np.zeros(len(rows), dtype=bool), np.zeros(len(others), dtype=bool)
+        for start in range(0, len(rows), 32):
+            part = rows[start : start + 32]
+            hit = ((values[part, None] == values[others]).mean(2) >= least) & (groups[part, None] != groups[others])
+            left[start : start + 32] = hit.any(1)
+            right |= hit.any(0)
+        rows, others = rows[left], others[right]
+        row_lots, other_lots = (np.cumsum(weights[side]) // MOST_SHINGLES for side in (rows, others))
+        lots, found = [np.empty(0, dtype=np.int64)], [rows[:0]]
+        for i in np.unique(row_lots):
+            for j in np.unique(other_lots):
+                asking, asked = rows[row_lots == i], others[other_lots == j]
+                # The same members meet in several trees; an equal name lets them be compared once.
+                names = (mix(ids[side].astype(np.int64).view(np.uint64)).sum() for side in (asking, asked))
+                name = mix(np.array([next(names)])) + next(names)
+                members = np.concatenate([asking, asked[~np.isin(ids[asked], ids[asking])]])
+                lots.append(np.repeat(name.view(np.int64), len(members)))
+                found.append(members)
+        chosen = table.select(["id", "component", "asks"]).take(pa.array(np.concatenate(found)))
+        return chosen.add_column(0, "lot", pa.array(np.concatenate(lots)))
+
+    return run
+
+
+def _joins(size: int, percent: int):
+    """Arrow function from a lot with its texts to links (a, b) that join all its groups with a link between them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [shingle_set(text.as_py(), size) for text in table["text"]]
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        ids, groups = table["id"].to_numpy(), table["component"].to_numpy().copy()
+        inside = np.zeros(codes.max() + 1, dtype=np.int32)
+        a, b = [ids[:0]], [ids[:0]]
+        for row in np.flatnonzero(table["asks"].to_numpy()):
+            own = codes[ends[row] - sizes[row] : ends[row]]
+            inside[own] = 1
+            both = np.add.reduceat(inside[codes], ends - sizes)
+            inside[own] = 0
+            linked = np.flatnonzero((100 * both >= percent * (sizes[row] + sizes - both)) & (groups != groups[row]))
+            names, first = np.unique(groups[linked], return_index=True)
+            a.append(np.repeat(ids[row], len(first)))
+            b.append(ids[linked[first]])
+            groups[np.isin(groups, names)] = groups[row]
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
 
 
-def _links(signatures: DataFrame, least: float, confirm: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-    """Confirmed links that join all groups of representatives.
+def _groups(
+    signatures: DataFrame,
+    least: float,
+    confirmed: Callable[[DataFrame], DataFrame],
+    compared: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Groups of linked representatives: (id, component). ``signatures`` has id, n_shingles and signature.
 
-    ``confirm`` takes likely links and those confirmed so far, and returns the latter with all that join more groups.
+    ``confirmed`` keeps the true ones of likely links (a, b); ``compared`` finds links between the groups of each lot.
+    No step returns more than a few rows per member of a node, whatever the node's size.
     """
     kind = signatures.schema["id"].dataType.simpleString()
-    members, sure, depth = signatures.mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}"), None, DEPTH
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    paths = signatures.select("id", "signature")
+    members, sure, group, depth = paths.mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}"), None, None, DEPTH
+
+    def between(links: DataFrame, group: DataFrame) -> DataFrame:
+        """The links whose ends are still in different groups."""
+        ends = links.join(group.toDF("a", "_a"), "a", "left").join(group.toDF("b", "_b"), "b", "left")
+        return ends.where("coalesce(_a, a) <> coalesce(_b, b)").select(*links.columns)
+
     while True:
         members = stored(members.distinct() if sure is not None else members)
         sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        shared = stored(members.join(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "node"))
+        shared = stored(members.join(sizes, "node"))
         small, large = shared.where(F.col("n") <= SMALL), shared.where(F.col("n") > SMALL)
         other = small.select("node", F.col("id").alias("b"))
-        pairs = small.select("node", F.col("id").alias("a")).join(other, "node").where("a < b").select("a", "b")
+        pairs = small.select("node", F.col("id").alias("a")).join(other, "node").where("a < b").select("a", "b", F.lit(True).alias("small"))
         sketches = signatures.select("id", F.substring("signature", 1, 4 * SKETCH).alias("sketch"))
         central = (
             large.join(sketches, "id")
-            .select("node", "id", "sketch", block.alias("block"))
+            .select("node", "id", "sketch", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("block"))
             .groupBy("node", "block")
             .applyInArrow(_central, f"node long, id {kind}, score double")
             .groupBy("node")
             .agg(F.max_by("id", "score").alias("hub"))
         )
-        star = large.join(central, "node").where("id <> hub").select(F.least("id", "hub"), F.greatest("id", "hub"))
-        likely = (
-            pairs.union(star)
-            .distinct()
-            .join(signatures.toDF("a", "left"), "a")
-            .join(signatures.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_estimate, f"a {kind}, b {kind}, share double")
+        star = large.join(central, "node").where("id <> hub").select("hub", "id", F.lit(False))
+        likely = pairs.union(star).groupBy("a", "b").agg(F.max("small").alias("small"))
+        likely = stored(
+            (likely if group is None else between(likely, group))
+            .join(paths.toDF("a", "left"), "a")
+            .join(paths.toDF("b", "right"), "b")
+            .select("a", "b", "small", "left", "right")
+            .mapInArrow(_estimate, f"a {kind}, b {kind}, small boolean, share double")
             .where(F.col("share") >= least)
         )
-        sure = confirm(stored(likely), sure)
-        # A node whose members are all in one group has nothing left to join.
-        grouped = large.join(components(sure), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = grouped.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        mixed = stored(grouped.join(several.select("node"), "node", "left_semi"))
-        ready = mixed if depth >= DEEPEST else mixed.where("blocks = 1")
-        across = (
-            ready.join(signatures, "id")
-            .select("node", "id", "component", "signature", block.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-            .select("node", "id", "component", "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-            .groupBy("node", "i", "j")
-            .applyInArrow(_across(least), f"a {kind}, b {kind}, share double")
+        # The likeliest link of each document first; of the others, only those that still join two groups matter.
+        found = confirmed(likely.groupBy("b").agg(F.max_by("a", "share").alias("a")))
+        sure = found if sure is None else sure.union(found)
+        group = components(sure)
+        rest = stored(between(likely.where("small").select("a", "b"), group))
+        if not rest.isEmpty():
+            sure = sure.union(confirmed(rest))
+            group = components(sure)
+
+        # A node whose members are all in one group has nothing left to join. Links
+        # between groups have an end outside the largest one: those members ask, all answer.
+        placed = large.join(group, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+        main = (
+            placed.groupBy("node", "component").count().groupBy("node")
+            .agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"))
+            .where("n > most")
+            .select("node", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("parts"))
+        )
+        mixed = stored(placed.join(main, "node"))
+        ready = mixed if depth >= DEEPEST else mixed.where("parts = 1")
+        number = F.xxhash64("id")
+        asking = ready.where("component <> main").select(
+            "node", "id", "component", F.lit(True).alias("asks"),
+            F.pmod(number, "parts").alias("part"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"),
         )
-        sure = confirm(stored(across.distinct()), sure)
-        rest = mixed.where("blocks > 1")
-        if depth >= DEEPEST or rest.isEmpty():
-            return sure
+        answering = ready.select(
+            "node", "id", "component", F.lit(False),
+            F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.pmod(number, "blocks"),
+        )
+        lots = stored(
+            asking.union(answering).join(signatures, "id").groupBy("node", "part", "block")
+            .applyInArrow(_lots(least), f"lot long, id {kind}, component {kind}, asks boolean")
+            .dropDuplicates(["lot", "id"])
+        )
+        if not lots.isEmpty():
+            sure = sure.union(compared(lots))
+            group = components(sure)
+        left = mixed.where("parts > 1")
+        if depth >= DEEPEST or left.isEmpty():
+            return group
         members = (
-            rest.select("id", "node")
-            .join(signatures, "id")
+            left.select("id", "node")
+            .join(paths, "id")
             .select("id", "signature", "node")
             .mapInArrow(_paths(STEPS, None), f"node long, id {kind}")
         )
@@ -254,34 +330,26 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     threshold = percent / 100
     least = threshold - SLACK * (threshold * (1 - threshold) / SIGNATURE) ** 0.5
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return maybe_among(docs, "doc_id", ids, "id").dropDuplicates(["doc_id"])
+
     def confirmed(links: DataFrame) -> DataFrame:
         links = stored(links.select("a", "b"))
-        ends = links.select(F.explode(F.array("a", "b")).alias("id"))
-        texts = maybe_among(docs, "doc_id", ends, "id").dropDuplicates(["doc_id"])
+        texts = texts_of(links.select(F.explode(F.array("a", "b")).alias("id")))
         return stored(
             links.join(texts.toDF("a", "left"), "a")
             .join(texts.toDF("b", "right"), "b")
             .select("a", "b", "left", "right")
-            .mapInArrow(_confirm(size, percent), "a long, b long")
+            .mapInArrow(_confirm(size, percent), f"a {kind}, b {kind}")
         )
 
-    def confirm(likely: DataFrame, sure: DataFrame | None) -> DataFrame:
-        if likely.isEmpty() and sure is not None:
-            return sure
-        # The likeliest link of each document first; of the others, only those that still join two groups matter.
-        best = stored(likely.groupBy("b").agg(F.max_by("a", "share").alias("a")))
-        found = confirmed(best)
-        sure = found if sure is None else sure.union(found)
-        group = components(sure)
-        rest = (
-            likely.join(best, ["a", "b"], "left_anti")
-            .join(group.toDF("a", "ga"), "a", "left")
-            .join(group.toDF("b", "gb"), "b", "left")
-            .where("coalesce(ga, a) <> coalesce(gb, b)")
-        )
-        return sure.union(confirmed(rest))
+    def compared(lots: DataFrame) -> DataFrame:
+        whole = lots.join(texts_of(lots.select("id")).toDF("id", "text"), "id")
+        return stored(whole.groupBy("lot").applyInArrow(_joins(size, percent), f"a {kind}, b {kind}"))
 
-    group = components(_links(classes.select("id", "signature"), least, confirm))
+    group = _groups(classes.select("id", "n_shingles", "signature"), least, confirmed, compared)
     return (
         sets.drop("signature")
         .join(classes.drop("signature"), key, "left")
