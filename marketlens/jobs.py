@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import profile
 from marketlens.operators.cleaning import parse_timestamps, truncate_strings
 from marketlens.plans import (
-    dashboard, delivery, keys, places, regions, reports, rfm, sellers, stages, star, summaries, warehouse,
+    dashboard, delivery, effects, keys, payments, places, regions, reports, rfm, sellers, stages, star, summaries, warehouse,
 )
 from marketlens.schemas import CUSTOMER_WIDTHS, TIMESTAMP_COLUMNS
 from marketlens.session import warehouse_root
 from marketlens.sources import rejects
-from marketlens.sources.raw import RawInputs, dataset_manifest, inferred_schemas, load_dataset
+from marketlens.sources.raw import DATASET_TABLES, RawInputs, dataset_manifest, inferred_schemas, load_dataset
 from marketlens.sources.store import TableStore, input_fingerprint
 from marketlens.streaming import kpis
 
@@ -591,3 +591,24 @@ def orders_exploration(spark: SparkSession, root: str) -> DataFrame:
 def describe_item_measures(spark: SparkSession, root: str) -> DataFrame:
     """Numeric describe of the raw item price and freight: count, mean, deviation, quartiles."""
     return profile.describe_numeric(_raw(spark, root).order_items, ["price", "freight_value"])
+
+
+def frequent_values(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent values of every text column of the nine raw inputs."""
+    raw = _raw(spark, root)
+    return profile.frequent_values({table: raw.table(name) for name, table in DATASET_TABLES.items()})
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's payments against the price and freight of its items."""
+    raw = _raw(spark, root)
+    return payments.payment_reconciliation(raw.table("orders", with_file_order=True), raw.order_items, raw.payments)
+
+
+def delivery_review_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly late delivery lowers review scores, also adjusted for buyer state and product category."""
+    raw = _raw(spark, root)
+    observed = effects.reviewed_deliveries(
+        _dim_orders(raw), raw.reviews, raw.customers, raw.order_items, dim_products(spark, root)
+    )
+    return effects.delivery_review_effect(observed)

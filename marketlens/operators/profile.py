@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from marketlens.sources.raw import FILE_ORDER
+from marketlens.schemas import RAW_SCHEMAS
+from marketlens.sources.raw import DATASET_TABLES, FILE_ORDER
 
 
 def _stack(df: DataFrame, prefix: str, cols: list[str], value_name: str) -> DataFrame:
@@ -127,3 +129,38 @@ def preview(df: DataFrame, n: int = 5, order_by: str = FILE_ORDER) -> DataFrame:
     return packed.select(F.posexplode("_rows").alias("_i", "_r")).select(
         (F.col("_i") + 1).cast("int").alias("row_number"), *[F.col(f"_r.{c}").alias(c) for c in rest]
     )
+
+
+def frequent_values(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of every text column, with exact counts; ties by value.
+
+    Equal values are counted before the shuffle, so a very frequent one costs no more than others.
+    Each partition then passes on its first ``k`` values of a column only.
+    """
+    counts = None
+    for name, df in tables.items():
+        texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+        if not texts:
+            continue
+        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts]
+        one = df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))).where("value is not null")
+        counts = one if counts is None else counts.union(one)
+    column = ["table_name", "column_name"]
+    counts = counts.groupBy(*column, "value").agg(F.count("*").alias("value_count"))
+    rows = counts.groupBy(*column).agg(F.sum("value_count").alias("_rows"))
+    place = F.row_number().over(Window.partitionBy(*column).orderBy(F.desc("value_count"), "value"))
+    return counts.withColumn("value_rank", place).where(F.col("value_rank") <= k).join(rows, column).select(
+        *column, "value_rank", "value", "value_count", (F.col("value_count") / F.col("_rows")).alias("value_share")
+    )
+
+
+# Expected result over the nine raw inputs as DuckDB SQL, for the tests.
+
+FREQUENT_VALUES_SQL = "WITH texts AS (" + " UNION ALL ".join(
+    f"SELECT '{DATASET_TABLES[name]}' AS table_name, '{f.name}' AS column_name, {f.name} AS value FROM {DATASET_TABLES[name]}"
+    for name, schema in RAW_SCHEMAS.items() for f in schema.fields if f.dataType.simpleString() == "string"
+) + """), counts AS (SELECT table_name, column_name, value, count(*) AS value_count FROM texts WHERE value IS NOT NULL GROUP BY ALL)
+SELECT table_name, column_name, row_number() OVER (PARTITION BY table_name, column_name ORDER BY value_count DESC, value) AS value_rank,
+       value, value_count, value_count / sum(value_count) OVER (PARTITION BY table_name, column_name) AS value_share
+FROM counts QUALIFY value_rank <= 10
+"""
