@@ -37,17 +37,34 @@ ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commen
 header menu modal nav navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social
 sponsor sponsored subscribe widget
 """.split())
+#: First and last words that turn such a name into one of something else: has-sidebar, no-comments, ad-free, share-price.
+QUALIFIERS = frozenset("has no with without".split())
+OTHER_THINGS = frozenset("free price prices".split())
 ARTICLE = frozenset(("article", "main"))
+#: Why an element's text is dropped. A form may enclose a whole page, so an article inside it is kept.
+IN_FORM, IN_BOILERPLATE = 1, 2
+#: Pages of one host are spread over so many keys to meet their template.
+SPREAD = 32
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+def boilerplate_names(names: str) -> set[str]:
+    """The telling words of class names, ids and roles: each name's first or last word, unless it qualifies something else."""
+    found = set()
+    for words in map(_WORD.findall, names.split()):
+        if words and words[0] not in QUALIFIERS and words[-1] not in OTHER_THINGS:
+            # Page builders wrap every piece of content in an element called some-widget.
+            found |= {words[0], *({words[-1]} - {"widget"})} & BOILERPLATE
+    return found
+
+
 class Blocks(HTMLParser):
     """Blocks of a page's text, each with its place in the tree, in page order."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = []  # tag, place, dropped, inside an article
+        self.stack: list[tuple[str, str, int, bool]] = []  # tag, place, dropped, inside an article
         self.blocks: list[tuple[str, str, bool]] = []
         self.places: Counter = Counter()
         self.parts: list[str] = []
@@ -64,17 +81,25 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.parts.append(" ")
+            if tag == "hr":
+                self.flush()
+            elif tag == "br":
+                self.parts.append(" ")
             return
         if tag not in INLINE:
             self.flush()
             self.close_implied(tag)
-        _, above, dropped, article = self.stack[-1] if self.stack else ("", "", False, False)
+        _, above, dropped, article = self.stack[-1] if self.stack else ("", "", 0, False)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         article = article or tag in ARTICLE
-        named = BOILERPLATE.intersection(_WORD.findall(names)) - ({"header"} if article else set())
+        named = boilerplate_names(names) - ({"header"} if article else set())
         named = bool(named) and tag not in ("html", "body", *ARTICLE)
-        dropped = dropped or named or tag in DROPPED or (tag == "header" and not article)
+        if named or (tag in DROPPED and tag != "form") or (tag == "header" and not article):
+            dropped = IN_BOILERPLATE
+        elif tag == "form":
+            dropped = dropped or IN_FORM
+        elif tag in ARTICLE and dropped == IN_FORM:
+            dropped = 0
         place = above if tag in INLINE else f"{above}/{tag}" + "".join(f".{x}" for x in sorted(set(_WORD.findall(names))))
         if tag not in INLINE and not dropped:
             self.places[place] += 1
@@ -150,7 +175,7 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     vectors = stored(
         tokens.groupBy("host", "token", "place").agg(
-            F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page")).alias("vector")
+            F.count("*").alias("pages"), F.sum(F.xxhash64("page").cast("decimal(20,0)")).alias("vector")
         )
     )
     sizes = pages.groupBy("host").agg(F.count("*").alias("all"))
@@ -189,8 +214,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     kind = pages.schema["page_id"].dataType.simpleString()
+    keys = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
     return (
-        pages.join(templates(pages), "host", "left")
+        pages.withColumn("_key", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+        .join(templates(pages).withColumn("_key", keys), ["host", "_key"], "left")
         .select("page_id", "url", "html", "fixed")
         .mapInArrow(_extract, f"page_id {kind}, url string, text string, n_chars long")
     )

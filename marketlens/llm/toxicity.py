@@ -36,7 +36,10 @@ CLEAN = 0.02
 #: Function words of the grammar in English, German, French and Spanish.
 THREATS = frozenset("kill hurt destroy shoot stab strangle töten umbringen tuer frapper matar golpear".split())
 TARGETS = frozenset("you your yourself u dich dir euch toi vous ti te usted ustedes".split())
-NEGATIONS = frozenset("not no never isn't aren't nicht kein keine nie pas jamais nunca".split())
+NEGATIONS = frozenset("""
+not no never cannot isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't couldn't shouldn't
+nicht kein keine nie pas jamais nunca
+""".split())
 REPORTS = frozenset("said says called wrote quoted sagte schrieb dit écrit dijo escribió".split())
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -175,7 +178,7 @@ class ClauseScorer:
 
     def score(self, text: str | None) -> float:
         """Chance that a text is toxic; only clauses that hold a lexicon entry are read word by word."""
-        text = (text or "").lower()
+        text = (text or "").lower().replace("’", "'")
         clean, done = 1 - CLEAN, 0
         for last, size in self.anchors.iter(text):
             start = last - size + 1

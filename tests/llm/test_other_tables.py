@@ -52,6 +52,29 @@ def test_page_text(spark):
     assert page_text.page_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<div class="layout has-sidebar"><article><p>Story</p></article><div class="sidebar">Links</div></div>', "Story"),
+        ('<div class="elementor-widget"><div class="elementor-widget-container"><p>Story</p></div></div>', "Story"),
+        ('<div class="post no-comments"><p>Story</p></div><div class="site-footer">Imprint</div>', "Story"),
+        ('<article><p class="ad-free">One</p><p class="share-price">Two</p><p class="ad-slot">Buy</p></article>', "One Two"),
+        ('<form id="page">Search<article><p>Story</p><form>Your name</form></article></form>', "Story"),
+        ('<nav><form><article>Menu</article></form></nav><p>Un<wbr>broken w<img src="x">ord<br>next</p>', "Unbroken word next"),
+    ],
+)
+def test_layout_names_do_not_hide_articles(html, text):
+    assert " ".join(t for _, t, _ in page_text.Blocks(html).blocks) == text
+
+
+def test_repeated_pages_change_nothing(spark):
+    rows = [(i, "https://a.example/x", PAGE.format(n=i, before="<div>Daily bargain</div>")) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    once, twice = (page_text.page_texts(p).collect() for p in (pages, pages.union(pages)))
+    assert sorted(twice) == sorted(once * 2)
+    assert not any("bargain" in r.text for r in twice)
+
+
 MESSAGES = "tree long, id long, parent long, role string, text string, score double"
 
 
