@@ -4,7 +4,7 @@ A new row can change rows stored long ago: a late payment changes its order's fa
 rows, a new translation the products of its category. So each table is merged by key:
 the keys that the delivery touches are looked up, their rows are built again from all raw
 rows of those keys, and only they are written. Earlier raw rows are scanned for the keys,
-but no others are joined, aggregated or stored.
+but no others are shuffled, joined, aggregated or stored: the keys travel to the rows.
 
 RFM scores rank all buyers, so any new order can move every score. What a buyer
 did is kept per buyer instead, and recomputed only for buyers whose fact rows changed; the
@@ -24,7 +24,7 @@ from marketlens.plans.warehouse import CLUSTERING, RFM_TABLE, conform, store_tab
 from marketlens.schemas import INPUT_NAMES, STAR_TABLES, TEXT_WIDTHS
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.raw import FILE_ORDER, RawInputs
-from marketlens.sources.store import TableStore, matching
+from marketlens.sources.store import TableStore, copied_if_few, matching
 
 ACTIVITY_TABLE = "state/buyer_activity"
 
@@ -79,10 +79,10 @@ def touched_keys(table: str, earlier: DeliveredInputs, new: RawInputs) -> DataFr
     everything = DeliveredInputs([*earlier.deliveries, new])
     parts = [new.table(name).select(column) for name, column in inputs.items()]
     if table == "dim_products":
-        translated = new.category_translation.select("product_category_name").distinct()
+        translated = copied_if_few(new.category_translation.select("product_category_name").distinct())
         parts.append(matching(everything.products, "product_category_name", translated).select(key))
     if table == "fact_order_items":
-        buyers = new.customers.select("customer_id").distinct()
+        buyers = copied_if_few(new.customers.select("customer_id").distinct())
         parts.append(matching(everything.orders, "customer_id", buyers).select(key))
     keys = parts[0]
     for part in parts[1:]:
@@ -96,7 +96,7 @@ def rebuilt_rows(table: str, keys: DataFrame, deliveries: Sequence[RawInputs]) -
     width = TEXT_WIDTHS.get(table, {}).get(key)
     only = {name: (column, width, keys) for name, column in inputs.items()}
     if table == "fact_order_items":
-        buyers = DeliveredInputs(deliveries, only).orders.select("customer_id").distinct()
+        buyers = copied_if_few(DeliveredInputs(deliveries, only).orders.select("customer_id").distinct().checkpoint())
         only["customers"] = ("customer_id", None, buyers)
     return conform(star.TABLE_BUILDERS[table](DeliveredInputs(deliveries, only)), table)
 
@@ -134,7 +134,7 @@ def merge_delivery(store: TableStore, earlier: Sequence[RawInputs], new: RawInpu
             report.append((table, old.row_count, 0, 0))
             continue
         key = TABLE_KEYS[table][0]
-        keys = touched_keys(table, history, new).checkpoint()
+        keys = copied_if_few(touched_keys(table, history, new).checkpoint())
         before = matching(store.rows_of(old), key, keys).checkpoint()
         after = rebuilt_rows(table, keys, [*earlier, new]).checkpoint()
         added, removed = row_changes(before, after)
@@ -143,7 +143,7 @@ def merge_delivery(store: TableStore, earlier: Sequence[RawInputs], new: RawInpu
         now = store.change(table, key, keys, after, rows, merged=name, partition_by=part, sort_within=sort)
         report.append((table, rows, added, removed))
         if table == "fact_order_items":
-            buyers = before.select(rfm.KEY).union(after.select(rfm.KEY)).distinct().checkpoint()
+            buyers = copied_if_few(before.select(rfm.KEY).union(after.select(rfm.KEY)).distinct().checkpoint())
             activity = rfm.buyer_activity(matching(store.rows_of(now), rfm.KEY, buyers)).checkpoint()
             held = store.current(ACTIVITY_TABLE)
             added, removed = row_changes(matching(store.rows_of(held), rfm.KEY, buyers), activity)

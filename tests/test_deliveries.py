@@ -73,3 +73,25 @@ def test_changes_by_key(spark, tmp_path, monkeypatch):
         assert sorted(map(tuple, store.read("t").collect()), key=repr) == sorted(((k, v) for k, vs in rows.items() for v in vs), key=repr)
         assert (stored.row_count, len(stored.merged)) == (count, step + 1)
         assert len(stored.layers) <= 3  # the third change finds two before it and writes the table whole
+
+
+def test_changed_keys_are_sent_to_the_rows(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    store.write("t", spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    keys = spark.createDataFrame([(3,), (None,), (2000,)], "k long").checkpoint()
+    new = spark.createDataFrame([(3, "new"), (None, "new")], "k long, v string")
+    store.change("t", "k", keys, new, 1001)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for keys that the planner takes for many: they alone move, not the table they are looked up in.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for bound, shuffled in ((10, False), (0, True)):
+            monkeypatch.setattr(stores, "MOST_COPIED_KEYS", bound)
+            monkeypatch.setattr(stores, "MOST_COPIED_BYTES", bound * 1000)
+            held = store.read("t")
+            found = stores.matching(held, "k", stores.copied_if_few(keys))
+            assert ("hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert held.count() == 1001
+            assert sorted(map(tuple, found.collect()), key=repr) == [(3, "new"), (None, "new")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
