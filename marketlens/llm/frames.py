@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import ensure_checkpoint_dir
@@ -69,30 +69,28 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected links (a, b): one row (id, component) per linked id.
 
     ``component`` is the smallest id reachable. Alternates large-star and
-    small-star steps, each a grouped minimum and a join, until the links stop
-    changing; the number of links never grows. Self-links and nulls are ignored.
+    small-star steps until the links stop changing; the number of links never
+    grows. Each step is one shuffle and a running pass over sorted neighbours,
+    which also drops repeated links. Self-links and nulls are ignored.
     """
-    links = stored(
-        edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    state = None
+    links = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     while True:
-        both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        near = Window.partitionBy("a").orderBy("b")
         large = (
-            both.join(low, "a").where("b > a").select(F.least("a", "low").alias("a"), "b").where("a < b").distinct()
+            links.select("a", "b").union(links.select("b", "a"))
+            .select("a", "b", F.first("b").over(near).alias("low"), F.lag("b").over(near).alias("last"))
+            .where("b > a and not b <=> last")
+            .select(F.least("a", "low").alias("a"), "b", F.expr("low < a").alias("moved"))
         )
-        low = large.groupBy("b").agg(F.min("a").alias("low"))
-        small = large.join(low, "b")
+        near = Window.partitionBy("b").orderBy("a")
+        # Every id keeps one link to its lowest neighbour; the others' links go to that one as well.
         links = stored(
-            small.select(F.col("low").alias("a"), "b")
-            .union(small.where("low < a").select("low", "a"))
-            .distinct()
+            large.select("a", "b", "moved", F.first("a").over(near).alias("low"), F.lag("a").over(near).alias("last"))
+            .where("not a <=> last")
+            .select(F.least("a", "low").alias("a"), F.expr("if(low < a, a, b)").alias("b"), F.expr("moved or low < a").alias("moved"))
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if links.where("moved").isEmpty():
             break
-        state = now
-    return links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component")).union(
+    return links.select(F.col("b").alias("id"), F.col("a").alias("component")).union(
         links.select("a", F.col("a").alias("component")).distinct()
     )

@@ -16,6 +16,7 @@ Every link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -220,15 +221,20 @@ def _groups(
     """
     kind = signatures.schema["id"].dataType.simpleString()
     paths = signatures.select("id", "signature")
-    members, sure, group, depth = paths.mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}"), None, None, DEPTH
+    members, group, depth = paths.mapInArrow(_paths(DEPTH, TREES), f"node long, id {kind}"), None, DEPTH
 
     def between(links: DataFrame, group: DataFrame) -> DataFrame:
         """The links whose ends are still in different groups."""
         ends = links.join(group.toDF("a", "_a"), "a", "left").join(group.toDF("b", "_b"), "b", "left")
         return ends.where("coalesce(_a, a) <> coalesce(_b, b)").select(*links.columns)
 
+    def joined(*links: DataFrame) -> DataFrame:
+        """The groups after further links."""
+        known = [] if group is None else [group.toDF("a", "b")]
+        return components(reduce(DataFrame.union, [*known, *links]))
+
     while True:
-        members = stored(members.distinct() if sure is not None else members)
+        members = stored(members.distinct() if depth > DEPTH else members).repartition("node")
         sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         shared = stored(members.join(sizes, "node"))
         small, large = shared.where(F.col("n") <= SMALL), shared.where(F.col("n") > SMALL)
@@ -254,13 +260,9 @@ def _groups(
             .where(F.col("share") >= least)
         )
         # The likeliest link of each document first; of the others, only those that still join two groups matter.
-        found = confirmed(likely.groupBy("b").agg(F.max_by("a", "share").alias("a")))
-        sure = found if sure is None else sure.union(found)
-        group = components(sure)
+        group = joined(confirmed(likely.groupBy("b").agg(F.max_by("a", "share").alias("a"))))
         rest = stored(between(likely.where("small").select("a", "b"), group))
-        if not rest.isEmpty():
-            sure = sure.union(confirmed(rest))
-            group = components(sure)
+        further = [] if rest.isEmpty() else [confirmed(rest)]
 
         # A node whose members are all in one group has nothing left to join. Links
         # between groups have an end outside the largest one: those members ask, all answer.
@@ -288,8 +290,9 @@ def _groups(
             .dropDuplicates(["lot", "id"])
         )
         if not lots.isEmpty():
-            sure = sure.union(compared(lots))
-            group = components(sure)
+            further.append(compared(lots))
+        if further:
+            group = joined(*further)
         left = mixed.where("parts > 1")
         if depth >= DEEPEST or left.isEmpty():
             return group

@@ -126,6 +126,20 @@ def test_components_of_a_long_chain(spark):
     assert len(found) == 63
 
 
+def test_components_take_few_shuffles(spark):
+    edges = spark.createDataFrame([(1, n) for n in range(2, 30)] + [(2, 1), (2, 1), (None, 3), (4, 4)], "a long, b long")
+    context = spark.sparkContext
+    context.setJobGroup("components", "links that are a star already")
+    try:
+        found = components(edges)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    assert len(stages) <= 12
+    assert sorted(map(tuple, found.collect())) == [(n, 1) for n in range(1, 30)]
+
+
 def test_rows_without_the_keys(spark):
     rows = spark.createDataFrame([(i if i else None, str(i)) for i in range(50)], "doc_id long, text string")
     left = without(rows, "doc_id", rows.where("doc_id % 2 = 0").select("doc_id"))
